@@ -1,0 +1,72 @@
+"""Frequent items with bounded memory per task (Misra-Gries summaries).
+
+Each task folds its words into at most ``capacity`` counters; when the summary
+overflows it keeps the ``capacity`` largest and subtracts the next count from
+them. A word's estimate then undercounts by at most T/(capacity+1) in total,
+where T is the number of words, and only ``capacity`` rows per task are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import sys
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+SUMMARY_SCHEMA = "word STRING, cnt BIGINT, total BIGINT"
+
+
+def _reduce(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
+    if len(counts) <= capacity:
+        return counts, 0
+    ordered = counts.sort_values(ascending=False, kind="stable")
+    cut = int(ordered.iloc[capacity])
+    kept = ordered.iloc[:capacity] - cut
+    return kept[kept > 0], cut
+
+
+def _summaries(capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            words = batch["word"]
+            total += len(words)
+            counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > 4 * capacity:
+                counts, _ = _reduce(counts, capacity)
+        counts, _ = _reduce(counts, capacity)
+        out = pd.DataFrame({"word": counts.index.astype(object), "cnt": counts.values.astype("int64")})
+        out["total"] = 0
+        yield pd.concat(
+            [out, pd.DataFrame({"word": [None], "cnt": [0], "total": [total]})], ignore_index=True
+        )
+
+    return summarise
+
+
+def frequent_items(
+    words: DataFrame, capacity: int = 2000, max_rows: int = 100, min_share: float = 0.001
+) -> DataFrame:
+    """Up to ``max_rows`` words with estimated counts ``n_est`` (never above the true count).
+
+    Words whose estimate is below ``min_share`` of all words are left out, so
+    every listed word truly reaches that share.
+    """
+    summaries = words.select("word").mapInPandas(_summaries(capacity), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("n_est"), F.sum("total").alias("t"))
+    total = merged.where(F.col("word").isNull()).select(F.col("t").alias("_total"))
+    candidates = merged.where(F.col("word").isNotNull()).select("word", "n_est")
+    # `total` is a single row.
+    kept = candidates.join(F.broadcast(total), how="inner", on=F.lit(True)).where(
+        F.col("n_est") >= F.col("_total") * min_share
+    )
+    return kept.orderBy(F.col("n_est").desc(), F.col("word")).limit(max_rows).select("word", "n_est")
+
+
+# Python tasks receive these functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
