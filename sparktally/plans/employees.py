@@ -288,3 +288,99 @@ def run_validate_employees(
     valid_employees(emp).write.mode("errorifexists").parquet(f"{output_root}/clean")
     return employee_problem_counts(emp, dept)
 
+
+
+# ---- reference SQL (DuckDB), stating what the queries above return ----------------------
+
+_VALID = "emp_no IS NOT NULL AND dept_no IS NOT NULL"
+
+LOAD_DEPARTMENT_LOOKUP_SQL = """
+SELECT dept_no, dept_name FROM departments
+QUALIFY row_number() OVER (PARTITION BY dept_no ORDER BY line_no DESC) = 1
+"""
+
+ENRICH_BY_LOOKUP_SQL = f"""
+WITH lk AS ({LOAD_DEPARTMENT_LOOKUP_SQL})
+SELECT e.emp_no, e.dept_no, e.first_name, e.gender,
+       CASE WHEN l.dept_no IS NULL THEN 'Not Found' ELSE coalesce(l.dept_name, '') END AS dept_name
+FROM employees e LEFT JOIN lk l ON e.dept_no = l.dept_no
+WHERE e.emp_no IS NOT NULL AND e.dept_no IS NOT NULL
+"""
+
+ENRICH_DEDUPLICATED_SQL = f"""
+WITH p AS (SELECT emp_no, dept_no, first_name, gender FROM employees WHERE {_VALID}
+           QUALIFY row_number() OVER (PARTITION BY emp_no, dept_no
+                                      ORDER BY first_name DESC NULLS LAST, gender DESC NULLS LAST) = 1),
+     d AS (SELECT dept_no, max(dept_name) AS dept_name FROM departments GROUP BY dept_no)
+SELECT p.emp_no, p.dept_no, p.first_name, p.gender, coalesce(d.dept_name, '') AS dept_name
+FROM p LEFT JOIN d USING (dept_no)
+"""
+
+ENRICH_BY_MERGE_SQL = f"""
+SELECT e.emp_no, e.dept_no, e.first_name, e.gender, coalesce(d.dept_name, '') AS dept_name
+FROM employees e JOIN departments d ON e.dept_no = d.dept_no
+WHERE e.emp_no IS NOT NULL
+"""
+
+VALIDATE_EMPLOYEES_SQL = """
+SELECT 'missing_emp_no' AS reason, (SELECT count(*) FROM employees WHERE emp_no IS NULL)::BIGINT AS n_rows
+UNION ALL SELECT 'missing_dept_no', (SELECT count(*) FROM employees WHERE dept_no IS NULL)::BIGINT
+UNION ALL SELECT 'unknown_dept_no', (SELECT count(*) FROM employees
+                                     WHERE dept_no IS NOT NULL AND dept_no NOT IN (SELECT dept_no FROM departments))::BIGINT
+UNION ALL SELECT 'header_row', (SELECT count(*) FROM employees WHERE emp_no = 'emp_no')::BIGINT
+UNION ALL SELECT 'repeated_row', ((SELECT count(*) FROM employees)
+                                  - (SELECT count(*) FROM (SELECT DISTINCT * FROM employees)))::BIGINT
+"""
+
+ORPHAN_EMPLOYEES_SQL = """
+SELECT emp_no, dept_no, count(*)::BIGINT AS n_rows FROM employees
+WHERE emp_no IS NOT NULL AND (dept_no IS NULL OR dept_no NOT IN (SELECT dept_no FROM departments))
+GROUP BY emp_no, dept_no
+"""
+
+DEPARTMENT_HEADCOUNT_SQL = f"""
+WITH lk AS ({LOAD_DEPARTMENT_LOOKUP_SQL}),
+     hc AS (SELECT dept_no, count(DISTINCT emp_no) AS h FROM employees GROUP BY dept_no)
+SELECT lk.dept_no, lk.dept_name, coalesce(h, 0)::BIGINT AS headcount FROM lk LEFT JOIN hc USING (dept_no)
+"""
+
+DEPARTMENT_GENDER_COUNTS_SQL = """
+SELECT dept_no, gender, count(DISTINCT emp_no)::BIGINT AS n_employees FROM employees
+WHERE emp_no IS NOT NULL AND dept_no IN (SELECT dept_no FROM departments)
+GROUP BY dept_no, gender
+"""
+
+MULTI_DEPARTMENT_EMPLOYEES_SQL = f"""
+SELECT emp_no, count(DISTINCT dept_no)::BIGINT AS n_departments, list_sort(list(DISTINCT dept_no)) AS departments
+FROM employees WHERE {_VALID} GROUP BY emp_no HAVING count(DISTINCT dept_no) >= 2
+"""
+
+ATTACH_GROUP_HEAD_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY dept_no ORDER BY hire_date NULLS LAST, emp_no NULLS LAST,
+                     first_name NULLS LAST, last_name NULLS LAST, gender NULLS LAST, birth_date NULLS LAST) AS rn
+           FROM employees WHERE {_VALID}),
+     h AS (SELECT dept_no, emp_no AS head_emp_no, first_name AS head_first_name FROM o WHERE rn = 1)
+SELECT o.dept_no, o.emp_no, o.first_name, o.hire_date, h.head_emp_no, h.head_first_name
+FROM o JOIN h USING (dept_no) WHERE rn > 1
+"""
+
+SORT_WITHIN_GROUPS_SQL = f"""
+SELECT dept_no, row_number() OVER (PARTITION BY dept_no ORDER BY emp_no NULLS LAST, first_name NULLS LAST,
+       last_name NULLS LAST, gender NULLS LAST, birth_date NULLS LAST, hire_date NULLS LAST) AS position,
+       emp_no, first_name
+FROM employees WHERE {_VALID}
+"""
+
+COMPOSITE_KEY_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY dept_no, emp_no) AS position, dept_no, emp_no,
+       dept_no || ', ' || emp_no AS pair_text
+FROM (SELECT DISTINCT dept_no, emp_no FROM employees WHERE {_VALID})
+"""
+
+TAGGED_RECORD_UNION_SQL = f"""
+SELECT dept_no AS join_key, 'department' AS tag, coalesce(dept_name, '') AS payload FROM departments
+UNION ALL
+SELECT dept_no, 'employee',
+       coalesce(emp_no, '') || chr(9) || coalesce(first_name, '') || chr(9) || coalesce(gender, '')
+FROM employees WHERE {_VALID}
+"""

@@ -313,3 +313,136 @@ def run_export_movie_averages(
     movies = catalogue(spark.read.parquet(movie_lines_path))
     averages = movie_averages(movies, spark.read.parquet(ratings_path))
     write_lines(averages, F.concat_ws("\t", "title", double_text("avg_rating")), output_dir)
+
+
+# ---- reference SQL (DuckDB), stating what the queries above return ----------------------
+
+_FIELD_SQL = '("(?:[^"]|"")*"|(?:[^",][^,]*)?)'
+_LINE_SQL = f"^{_FIELD_SQL},{_FIELD_SQL},{_FIELD_SQL}$"
+
+
+def _unquote_sql(f: str) -> str:
+    return f"""CASE WHEN {f} LIKE '"%' THEN replace(substr({f}, 2, length({f}) - 2), '""', '"') ELSE {f} END"""
+
+
+PARSE_MOVIES_SQL = f"""
+WITH l AS (SELECT line_id, regexp_replace(line, '\\r$', '') AS l FROM movie_lines),
+     b AS (SELECT * FROM l WHERE l <> '' AND split_part(l, ',', 1) <> 'movieId' AND regexp_full_match(l, '{_LINE_SQL}')),
+     f AS (SELECT line_id, regexp_extract(l, '{_LINE_SQL}', 1) AS f1, regexp_extract(l, '{_LINE_SQL}', 2) AS f2,
+                  regexp_extract(l, '{_LINE_SQL}', 3) AS f3 FROM b),
+     u AS (SELECT {_unquote_sql('f1')} AS id, {_unquote_sql('f2')} AS title, {_unquote_sql('f3')} AS genres FROM f)
+SELECT CAST(id AS BIGINT) AS movie_id, title, genres FROM u WHERE regexp_full_match(id, '[0-9]{{1,18}}')
+QUALIFY row_number() OVER (PARTITION BY CAST(id AS BIGINT) ORDER BY title DESC, genres DESC) = 1
+"""
+
+_RATED_SQL = "movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)"
+_TOTALS_SQL = (
+    "SELECT movie_id, count(*) AS n, sum(rating::DECIMAL(38,10)) AS s FROM ratings "
+    f"WHERE {_RATED_SQL} GROUP BY movie_id"
+)
+
+AVERAGE_RATING_PER_MOVIE_SQL = f"""
+WITH cat AS ({PARSE_MOVIES_SQL}), t AS ({_TOTALS_SQL})
+SELECT movie_id, title, coalesce(n, 0)::BIGINT AS n_ratings,
+       CASE WHEN n > 0 THEN s::DOUBLE / n ELSE 0.0 END AS avg_rating
+FROM cat LEFT JOIN t USING (movie_id)
+"""
+
+TOP_RATED_SQL = f"""
+WITH a AS ({AVERAGE_RATING_PER_MOVIE_SQL}),
+     g AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY avg_rating ORDER BY CAST(movie_id AS VARCHAR) DESC) = 1)
+SELECT (row_number() OVER (ORDER BY avg_rating DESC))::INT AS rank, movie_id, title, avg_rating
+FROM g ORDER BY avg_rating DESC LIMIT 30
+"""
+
+TOP_RATED_WITH_TIES_SQL = f"""
+WITH a AS ({AVERAGE_RATING_PER_MOVIE_SQL})
+SELECT (row_number() OVER (ORDER BY avg_rating DESC, CAST(movie_id AS VARCHAR) DESC))::INT AS rank,
+       movie_id, title, avg_rating
+FROM a ORDER BY rank LIMIT 30
+"""
+
+EXPORT_MOVIE_AVERAGES_TSV_SQL = f"""
+SELECT title || chr(9) || CAST(avg_rating AS VARCHAR) AS line FROM ({AVERAGE_RATING_PER_MOVIE_SQL})
+"""
+
+MOVIE_RATING_SUMMARY_SQL = f"""
+WITH cat AS ({PARSE_MOVIES_SQL}),
+     t AS (SELECT movie_id, count(*) AS n, count(DISTINCT user_id) AS u, min(rating) AS lo, max(rating) AS hi,
+                  sum(rating::DECIMAL(38,10)) AS s FROM ratings WHERE {_RATED_SQL} GROUP BY movie_id)
+SELECT movie_id, title, coalesce(n, 0)::BIGINT AS n_ratings, coalesce(u, 0)::BIGINT AS n_users,
+       lo AS min_rating, hi AS max_rating, CASE WHEN n > 0 THEN s::DOUBLE / n END AS avg_rating
+FROM cat LEFT JOIN t USING (movie_id)
+"""
+
+_GENRES_SQL = (
+    f"SELECT * FROM (SELECT DISTINCT movie_id, title, unnest(string_split(genres, '|')) AS genre "
+    f"FROM ({PARSE_MOVIES_SQL})) WHERE genre <> ''"
+)
+
+GENRE_RATING_SUMMARY_SQL = f"""
+WITH g AS ({_GENRES_SQL}), t AS ({_TOTALS_SQL})
+SELECT genre, count(*)::BIGINT AS n_movies, coalesce(sum(n), 0)::BIGINT AS n_ratings,
+       CASE WHEN sum(n) > 0 THEN sum(s)::DOUBLE / sum(n) END AS avg_rating
+FROM g LEFT JOIN t USING (movie_id) GROUP BY genre
+"""
+
+TOP_RATED_PER_GENRE_SQL = f"""
+WITH g AS ({_GENRES_SQL}), a AS ({AVERAGE_RATING_PER_MOVIE_SQL})
+SELECT genre, rank, movie_id, title, avg_rating FROM (
+  SELECT g.genre, (row_number() OVER (PARTITION BY g.genre
+                   ORDER BY a.avg_rating DESC, CAST(a.movie_id AS VARCHAR) DESC))::INT AS rank,
+         a.movie_id, a.title, a.avg_rating
+  FROM g JOIN a USING (movie_id)) WHERE rank <= 10
+"""
+
+RELEASE_YEAR_SUMMARY_SQL = f"""
+WITH cat AS (SELECT *, CASE WHEN regexp_matches(title, ' \\(([0-9]{{4}})\\)$')
+                            THEN CAST(regexp_extract(title, ' \\(([0-9]{{4}})\\)$', 1) AS INT) END AS release_year
+             FROM ({PARSE_MOVIES_SQL})),
+     t AS ({_TOTALS_SQL})
+SELECT release_year, count(*)::BIGINT AS n_movies, coalesce(sum(n), 0)::BIGINT AS n_ratings,
+       CASE WHEN sum(n) > 0 THEN sum(s)::DOUBLE / sum(n) END AS avg_rating
+FROM cat LEFT JOIN t USING (movie_id) GROUP BY release_year
+"""
+
+UNRATED_MOVIES_SQL = f"""
+SELECT movie_id, title, genres FROM ({PARSE_MOVIES_SQL})
+WHERE movie_id NOT IN (SELECT movie_id FROM ratings WHERE {_RATED_SQL})
+"""
+
+ORPHAN_RATINGS_SQL = f"""
+SELECT movie_id, count(*)::BIGINT AS n_rows, count(DISTINCT user_id)::BIGINT AS n_users,
+       min(loaded_at) AS first_loaded_at
+FROM ratings WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM ({PARSE_MOVIES_SQL}))
+GROUP BY movie_id
+"""
+
+_SCALE_SQL = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+
+VALIDATE_RATINGS_SQL = f"""
+WITH cat AS ({PARSE_MOVIES_SQL})
+SELECT 'missing_movie_id' AS reason, (SELECT count(*) FROM ratings WHERE movie_id IS NULL)::BIGINT AS n_rows
+UNION ALL SELECT 'unknown_movie_id', (SELECT count(*) FROM ratings
+                                      WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM cat))::BIGINT
+UNION ALL SELECT 'missing_rating', (SELECT count(*) FROM ratings WHERE rating IS NULL)::BIGINT
+UNION ALL SELECT 'rating_off_scale', (SELECT count(*) FROM ratings
+                                      WHERE rating IS NOT NULL AND (isnan(rating) OR rating NOT IN {_SCALE_SQL}))::BIGINT
+UNION ALL SELECT 'missing_rated_at', (SELECT count(*) FROM ratings WHERE rated_at IS NULL)::BIGINT
+UNION ALL SELECT 'repeated_row', ((SELECT count(*) FROM ratings)
+                                  - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)))::BIGINT
+"""
+
+LATEST_RATING_PER_USER_MOVIE_SQL = f"""
+SELECT user_id, movie_id, rating, rated_at, loaded_at FROM ratings
+WHERE movie_id IS NOT NULL AND rated_at IS NOT NULL AND rating IN {_SCALE_SQL}
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, loaded_at DESC, rating DESC) = 1
+"""
+
+CURRENT_AVERAGE_RATING_PER_MOVIE_SQL = f"""
+WITH cat AS ({PARSE_MOVIES_SQL}),
+     t AS (SELECT movie_id, count(*) AS n, sum(rating::DECIMAL(38,10)) AS s
+           FROM ({LATEST_RATING_PER_USER_MOVIE_SQL}) GROUP BY movie_id)
+SELECT movie_id, title, coalesce(n, 0)::BIGINT AS n_users, CASE WHEN n > 0 THEN s::DOUBLE / n ELSE 0.0 END AS avg_rating
+FROM cat LEFT JOIN t USING (movie_id)
+"""

@@ -234,3 +234,84 @@ def run_merge_tally_files(
     valid, bad = parse_tallies(spark.read.parquet(input_path))
     bad.write.mode("errorifexists").parquet(quarantine_dir)
     write_tsv(merge_tallies(valid), ["word", "total"], output_dir)
+
+
+# ---- reference SQL (DuckDB), stating what the queries above return ----------------------
+
+_WORDS = r"lower(unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')))"
+
+WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM (SELECT {_WORDS} AS word FROM doc_lines) GROUP BY word"
+
+WORD_COUNT_WITH_COUNTERS_SQL = (
+    "SELECT word, n, regexp_matches(word, '[^a-z0-9]') AS special FROM (" + WORD_COUNT_SQL + ")"
+)
+
+TOKEN_CLASS_COUNTS_SQL = f"""
+SELECT count(word)::BIGINT AS n_tokens,
+       (count(word) FILTER (WHERE regexp_matches(word, '[^a-z0-9]')))::BIGINT AS with_special,
+       (count(word) FILTER (WHERE NOT regexp_matches(word, '[^a-z0-9]')))::BIGINT AS without_special
+FROM (SELECT {_WORDS} AS word FROM doc_lines)
+"""
+
+SPECIAL_TOKEN_SHARE_PER_FILE_SQL = f"""
+WITH t AS (SELECT file_path, {_WORDS} AS word FROM doc_lines),
+     f AS (SELECT DISTINCT file_path FROM doc_lines)
+SELECT f.file_path, count(word)::BIGINT AS n_tokens,
+       (count(word) FILTER (WHERE regexp_matches(word, '[^a-z0-9]')))::BIGINT AS with_special,
+       (count(word) FILTER (WHERE NOT regexp_matches(word, '[^a-z0-9]')))::BIGINT AS without_special
+FROM f LEFT JOIN t USING (file_path) GROUP BY f.file_path
+"""
+
+TOKENIZE_LINES_SQL = r"""
+WITH t AS (SELECT line_id, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM doc_lines)
+SELECT line_id, i::INT AS position, toks[i] AS token
+FROM t, unnest(generate_series(1, len(toks))) AS g(i)
+"""
+
+TOP_WORDS_SQL = (
+    "SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS rank, word, n FROM ("
+    + WORD_COUNT_SQL + ") ORDER BY rank LIMIT 30"
+)
+
+WORD_COUNT_PER_FILE_SQL = (
+    f"SELECT file_path, word, count(*)::BIGINT AS n FROM (SELECT file_path, {_WORDS} AS word FROM doc_lines) "
+    "GROUP BY file_path, word"
+)
+
+DOCUMENT_FREQUENCY_SQL = f"""
+SELECT word, count(DISTINCT file_path)::BIGINT AS n_files, count(DISTINCT line_id)::BIGINT AS n_lines,
+       count(*)::BIGINT AS n
+FROM (SELECT file_path, line_id, {_WORDS} AS word FROM doc_lines) GROUP BY word
+"""
+
+FILE_MANIFEST_SQL = """
+SELECT file_path, count(*)::BIGINT AS n_lines, sum(strlen(line) + 1)::BIGINT AS n_bytes,
+       max(line_no)::BIGINT AS last_line_no
+FROM doc_lines GROUP BY file_path
+"""
+
+WORD_COUNT_SORTED_SQL = (
+    "SELECT row_number() OVER (ORDER BY n, word) AS position, n, word FROM (" + WORD_COUNT_SQL + ")"
+)
+
+PARSE_TALLY_LINES_SQL = """
+SELECT line_id,
+       CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS word,
+       CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END AS value
+FROM tally_lines
+"""
+
+_VALID_TALLIES = (
+    "SELECT line_id, word, TRY_CAST(trim(value, ' ') AS BIGINT) AS n FROM (" + PARSE_TALLY_LINES_SQL + ") "
+    "WHERE regexp_full_match(trim(value, ' '), '[+-]?[0-9]+') "
+    "AND TRY_CAST(trim(value, ' ') AS BIGINT) IS NOT NULL "
+    "AND line_id IN (SELECT line_id FROM tally_lines WHERE strpos(line, chr(9)) > 0)"
+)
+
+MERGE_TALLY_FILES_SQL = (
+    "SELECT word, sum(n)::BIGINT AS total, count(*)::BIGINT AS n_lines FROM (" + _VALID_TALLIES + ") GROUP BY word"
+)
+
+SORT_WORD_COUNT_SQL = (
+    "SELECT row_number() OVER (ORDER BY n, word) AS position, n, word FROM (" + _VALID_TALLIES + ")"
+)
