@@ -6,7 +6,7 @@ session time zone is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The rating scale: 0.5 to 5.0 in half steps.
@@ -54,3 +54,43 @@ def utc_month(ts: str) -> Column:
 
 def utc_hour_start(ts: str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / 3_600_000_000) * 3_600_000_000)
+
+
+# Microsecond timestamps are shifted by this much to make them non-negative; it
+# covers about 1,141 years either side of 1970.
+_TIME_OFFSET = 2**55
+
+
+def latest_order_key() -> Column:
+    """An exact DECIMAL(38,0) that orders rows by (rated_at, loaded_at, rating).
+
+    Struct ordering would force Spark's sort-based aggregate; a decimal key is
+    fixed-width, so ``max_by`` over it stays in the hash aggregate with
+    partial aggregation. The key packs both timestamps (56 bits each) and the
+    on-scale rating (its half-step index, 4 bits) without loss.
+    """
+    def shifted(ts: str) -> Column:
+        us = F.unix_micros(F.col(ts))
+        guarded = F.when(F.abs(us) < F.lit(_TIME_OFFSET), us).otherwise(
+            F.raise_error(F.lit(f"{ts} outside the supported range"))
+        )
+        return guarded.cast("decimal(38,0)") + F.lit(_TIME_OFFSET)
+
+    step = (F.col("rating") * 2).cast("int")
+    return (shifted("rated_at") * F.lit(2**56) + shifted("loaded_at")) * F.lit(16) + step
+
+
+def latest_per_user_movie(rows: DataFrame) -> DataFrame:
+    """Per (user_id, movie_id), the row with the greatest (rated_at, loaded_at, rating).
+
+    Rows must be usable (on-scale rating, non-null times). Equal keys mean
+    equal values, so the three ``max_by`` results come from the same row.
+    """
+    key = latest_order_key()
+    return rows.select("user_id", "movie_id", "rating", "rated_at", "loaded_at", key.alias("_k")).groupBy(
+        "user_id", "movie_id"
+    ).agg(
+        F.max_by("rating", "_k").alias("rating"),
+        F.max_by("rated_at", "_k").alias("rated_at"),
+        F.max_by("loaded_at", "_k").alias("loaded_at"),
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ratings import EXACT, has_rating, usable_rating, utc_date
+from ..functions.ratings import EXACT, has_rating, latest_per_user_movie, usable_rating, utc_date
 from ..session import run_dir
 from ..sources.tables import read_table
 from ..sources.versioned import VersionedTable
@@ -105,13 +105,6 @@ def incremental_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- current ratings by load day -------------------------------------------------------
 
-def _latest(rows: DataFrame) -> DataFrame:
-    best = F.max(F.struct("rated_at", "loaded_at", "rating")).alias("_b")
-    return rows.groupBy("user_id", "movie_id").agg(best).select(
-        "user_id", "movie_id", "_b.rating", "_b.rated_at", "_b.loaded_at"
-    )
-
-
 def upsert_current_ratings(
     spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = 1830
 ) -> DataFrame:
@@ -125,7 +118,7 @@ def upsert_current_ratings(
     rows = ratings.where(usable_rating()).withColumn("load_date", utc_date("loaded_at"))
     for days in _chunks(_pending_days(rows, table.read("done", DAY_KEYS)), days_per_commit):
         batch = rows.where(F.col("load_date").isin(days)).drop("load_date")
-        merged = _latest(table.read("table", CURRENT_STATE).unionByName(batch))
+        merged = latest_per_user_movie(table.read("table", CURRENT_STATE).unionByName(batch))
         applied = table.read("done", DAY_KEYS).unionByName(spark.createDataFrame([(d,) for d in days], DAY_KEYS))
         table.commit({"table": merged, "done": applied}, note=f"load days {days[0]} to {days[-1]}")
     return table.read("table", CURRENT_STATE)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formats import double_text
 from ..functions.movies import ID_PATTERN, THREE_FIELDS, csv_field, genre_list, release_year, strip_cr, unquote
-from ..functions.ratings import exact_sum, has_rating, mean_of, usable_rating
+from ..functions.ratings import exact_sum, has_rating, latest_per_user_movie, mean_of, usable_rating
 from ..operators.ordering import top_k, top_k_distinct, top_k_per_group
 from ..operators.relational import broadcast_if_small
 from ..session import run_dir
@@ -257,10 +257,7 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Each (user, movie)'s latest usable row by rated_at, then loaded_at, then rating."""
-    best = F.max(F.struct("rated_at", "loaded_at", "rating")).alias("_b")
-    return ratings.where(usable_rating()).groupBy("user_id", "movie_id").agg(best).select(
-        "user_id", "movie_id", "_b.rating", "_b.rated_at", "_b.loaded_at"
-    )
+    return latest_per_user_movie(ratings.where(usable_rating()))
 
 
 def latest_rating_per_user_movie(spark: SparkSession, data_dir: str) -> DataFrame:

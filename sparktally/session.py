@@ -33,3 +33,18 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the work root for one run of ``name``."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "materialized"):
+    """Compute ``df`` once into a Parquet table in the shared work folder and read it back.
+
+    Later jobs (size checks, iterations, candidate fits) read the stored rows
+    instead of recomputing the plan that produced them; the written table also
+    cuts the lineage, so a lost executor costs a re-read, not a recomputation.
+    Writing Parquet computes the plan once, where a reliable RDD checkpoint of
+    an uncached plan computes it twice.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

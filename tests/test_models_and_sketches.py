@@ -48,11 +48,11 @@ def test_recommendations_match_brute_force(spark, odd):
     r = read_table(spark, odd, "ratings")
     cat = movies.catalogue(read_table(spark, odd, "movie_lines"))
     got = recommend.recommendations(r, cat).toPandas()
-    from sparktally.operators.model import fit_bias_model
+    from sparktally.operators.model import fit_bias_models
 
-    model = fit_bias_model(movies.latest_ratings(r), 10.0, 25.0)
+    model = fit_bias_models(movies.latest_ratings(r), [recommend.RECOMMEND_SETTING])
     bias = cat.join(model.movie_bias, "movie_id", "left").select(
-        "movie_id", F.coalesce("b_movie", F.lit(0.0)).alias("b")
+        "movie_id", F.coalesce("b_movie_0", F.lit(0.0)).alias("b")
     ).toPandas().sort_values(["b", "movie_id"], ascending=[False, True])
     order = list(bias["movie_id"])
     rated = r.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct().toPandas()
