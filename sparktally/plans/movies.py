@@ -312,6 +312,18 @@ def run_export_movie_averages(
     write_lines(averages, F.concat_ws("\t", "title", double_text("avg_rating")), output_dir)
 
 
+def run_validate_ratings(spark: SparkSession, ratings_path: str, movie_lines_path: str, output_root: str) -> DataFrame:
+    """Write ``quarantine`` (rows with any problem but repetition, with their reasons) and
+    ``clean`` (every other row, one per group of identical rows); return the per-reason counts."""
+    ratings = spark.read.parquet(ratings_path)
+    movies = catalogue(spark.read.parquet(movie_lines_path))
+    flagged = _rating_flags(ratings, movies)
+    flagged.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(f"{output_root}/quarantine")
+    clean = flagged.where(F.size("reasons") == 0).select(*RATING_FIELDS).distinct()
+    clean.write.mode("errorifexists").parquet(f"{output_root}/clean")
+    return rating_problem_counts(ratings, movies)
+
+
 # ---- reference SQL (DuckDB), stating what the queries above return ----------------------
 
 _FIELD_SQL = '("(?:[^"]|"")*"|(?:[^",][^,]*)?)'
