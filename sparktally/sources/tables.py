@@ -77,3 +77,38 @@ def read_department_text(spark: SparkSession, path: str) -> DataFrame:
         F.nullif(F.get(parts, 1), F.lit("")).alias("dept_name"),
         "line_key",
     )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line_id, file_path, line) for every line of the text files at ``path``.
+
+    ``line_id`` is unique within the read; files are split across tasks by size.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("value").alias("line"),
+    )
+
+
+def drop_header_rows(df: DataFrame, column: str, header: str) -> DataFrame:
+    """Drop every row whose ``column`` is exactly ``header``, wherever it occurs (case-sensitive)."""
+    return df.where(~F.col(column).eqNullSafe(F.lit(header)))
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings in the ``userId,movieId,rating,timestamp`` text format, as a ratings table.
+
+    Header lines are dropped wherever they appear; the epoch-seconds timestamp
+    becomes ``rated_at`` and the file's modification time ``loaded_at``.
+    Fields that do not parse become NULL and are left to the validation job.
+    """
+    raw = spark.read.csv(path, schema="userId STRING, movieId STRING, rating STRING, timestamp STRING", header=False)
+    raw = drop_header_rows(raw, "userId", "userId").select("*", "_metadata.file_modification_time")
+    return raw.select(
+        F.col("userId").try_cast("bigint").alias("user_id"),
+        F.col("movieId").try_cast("bigint").alias("movie_id"),
+        F.col("rating").try_cast("double").alias("rating"),
+        F.timestamp_seconds(F.col("timestamp").try_cast("bigint")).alias("rated_at"),
+        F.col("file_modification_time").alias("loaded_at"),
+    )
