@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from ..functions.text import count_special, is_special, parse_count, split_first_tab, tally_problem, tokens, words
 from ..operators.ordering import positions, top_k
 from ..operators.sketches import frequent_items
+from ..session import spread
 from ..sources.sinks import write_tsv
 from ..sources.tables import read_table
 
 
 def _doc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "doc_lines")
+    return spread(read_table(spark, data_dir, "doc_lines"))
 
 
 def _tally_lines(spark: SparkSession, data_dir: str) -> DataFrame:

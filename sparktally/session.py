@@ -48,3 +48,16 @@ def materialize(df, name: str = "materialized"):
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df):
+    """Round-robin ``df`` over the session's cores when its scan yields fewer partitions.
+
+    A large input already arrives in many splits and is left alone; a small
+    file stored as one block would otherwise run all per-row work (tokenising,
+    parsing) in a single task. The check only plans the scan; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

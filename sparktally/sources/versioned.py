@@ -2,27 +2,75 @@
 
 Layout under ``root``::
 
-    _commits/            one JSON record per commit, appended by a Spark write
-    v000001-<id>/<part>/ the Parquet parts of version 1 (e.g. table, done)
-
-A version becomes visible only when its commit record lands, and a Spark job
-commit makes that record appear all at once. A run that stops before that
-leaves an unreferenced folder and no visible change, so the next run simply
-starts from the last committed version. Nothing is ever deleted or
-overwritten, which keeps readers of older versions safe.
+    _commits/v000001.json   one small record per commit
+    v000001-<id>/<part>/    the Parquet parts of version 1 (e.g. table, done)
+
+A version becomes visible only when its commit record appears. The record is
+written to a temporary name and renamed into place, which the file system does
+atomically, so a run that stops before that leaves an unreferenced folder and
+no visible change: the next run simply starts from the last committed version.
+Nothing is ever deleted or overwritten, which keeps readers of older versions
+safe. Commit records are tiny and read through the file-system API, so
+publishing a version costs no Spark job beyond writing its data.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from .sinks import path_exists
 
-COMMIT_SCHEMA = "version BIGINT, path STRING, parts ARRAY<STRING>, note STRING"
+@dataclass(frozen=True)
+class Commit:
+    version: int
+    path: str
+    parts: tuple[str, ...]
+    note: str
+
+
+class _FileSystem:
+    """The Hadoop file system of a path, for listing, reading and renaming small files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self.fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._jvm = jvm
+
+    def list_names(self, folder: str) -> list[str]:
+        p = self._path(folder)
+        if not self.fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(p)]
+
+    def read_text(self, path: str) -> str:
+        stream = self.fs.open(self._path(path))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def publish(self, path: str, text: str) -> None:
+        """Write ``text`` to a temporary file, then rename it to ``path``; fails if ``path`` exists."""
+        final = self._path(path)
+        temp = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = self.fs.create(temp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not self.fs.rename(temp, final):
+            raise RuntimeError(f"could not publish {path}: another commit took this version")
 
 
 class VersionedTable:
@@ -30,20 +78,26 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
-
-    def commits(self) -> list[Row]:
-        """All commit records, oldest first (one small row per commit)."""
-        if not path_exists(self.spark, self.log):
-            return []
-        rows = self.spark.read.schema(COMMIT_SCHEMA).json(self.log).collect()
-        return sorted(rows, key=lambda r: r.version)
-
-    def latest(self) -> Row | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        self.fs = _FileSystem(spark, self.root)
+
+    def commits(self) -> list[Commit]:
+        """All commit records, oldest first (one small file per commit)."""
+        names = sorted(n for n in self.fs.list_names(self.log) if n.startswith("v") and n.endswith(".json"))
+        out = []
+        for name in names:
+            rec = json.loads(self.fs.read_text(f"{self.log}/{name}"))
+            out.append(Commit(rec["version"], rec["path"], tuple(rec["parts"]), rec.get("note", "")))
+        return out
+
+    def latest(self) -> Commit | None:
+        names = sorted(n for n in self.fs.list_names(self.log) if n.startswith("v") and n.endswith(".json"))
+        if not names:
+            return None
+        rec = json.loads(self.fs.read_text(f"{self.log}/{names[-1]}"))
+        return Commit(rec["version"], rec["path"], tuple(rec["parts"]), rec.get("note", ""))
 
     def read(self, part: str = "table", schema: str | None = None) -> DataFrame | None:
-        """The latest committed version of ``part``; None before the first commit."""
+        """The latest committed version of ``part``; an empty frame of ``schema`` (or None) before any."""
         head = self.latest()
         if head is None or part not in head.parts:
             if schema is None:
@@ -58,10 +112,8 @@ class VersionedTable:
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{path}/{name}")
-        record = self.spark.createDataFrame(
-            [(version, path, list(parts), note)], COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").json(self.log)
+        record = {"version": version, "path": path, "parts": list(parts), "note": note}
+        self.fs.publish(f"{self.log}/v{version:06d}.json", json.dumps(record))
         return version
 
 
@@ -75,10 +127,3 @@ def staged(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
     if table.latest() is None:
         table.commit({"table": df}, note="staged")
     return table.read("table")
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-__all__ = ["VersionedTable", "staged", "empty_like", "F"]
