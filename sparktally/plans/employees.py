@@ -192,6 +192,42 @@ def multi_department_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_emp.where(F.col("n_departments") >= 2)
 
 
+def employee_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(emp_no, dept_no) pairs whose rows carry more than one (first_name, last_name) spelling.
+
+    Counted in two levels, so a department holding a third of all rows is
+    combined inside tasks first. NULL names count as a spelling of their own.
+    """
+    rows = valid_employees(_employees(spark, data_dir))
+    spellings = rows.groupBy("emp_no", "dept_no", "first_name", "last_name").agg(F.count(F.lit(1)).alias("_n"))
+    per_pair = spellings.groupBy("emp_no", "dept_no").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_name_variants")
+    )
+    return per_pair.where(F.col("n_name_variants") >= 2)
+
+
+# Hire dates come as YYYY-MM-DD or DD/MM/YYYY; anything else has no year.
+ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FIRST_DATE = "^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+
+
+def hire_year(col: str = "hire_date") -> Column:
+    c = F.col(col)
+    return (
+        F.when(c.rlike(ISO_DATE), F.substring(c, 1, 4).cast("int"))
+        .when(c.rlike(DAY_FIRST_DATE), F.substring(c, 7, 4).cast("int"))
+    )
+
+
+def department_hires_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct employees per known department and hire year (NULL year for missing or odd dates)."""
+    emp = valid_employees(_employees(spark, data_dir)).join(
+        department_codes(_departments(spark, data_dir)), "dept_no", "left_semi"
+    )
+    with_year = emp.select("dept_no", "emp_no", hire_year().alias("hire_year"))
+    return count_distinct_by(with_year, ["dept_no", "hire_year"], "emp_no", "n_employees")
+
+
 HEAD_ORDER = ["hire_date", "emp_no", "first_name", "last_name", "gender", "birth_date"]
 
 
@@ -377,6 +413,23 @@ SELECT row_number() OVER (ORDER BY dept_no, emp_no) AS position, dept_no, emp_no
 FROM (SELECT DISTINCT dept_no, emp_no FROM employees WHERE {_VALID})
 """
 
+EMPLOYEE_NAME_VARIANTS_SQL = f"""
+SELECT emp_no, dept_no, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_name_variants
+FROM (SELECT emp_no, dept_no, first_name, last_name, count(*) AS n FROM employees WHERE {_VALID}
+      GROUP BY ALL)
+GROUP BY emp_no, dept_no HAVING count(*) >= 2
+"""
+
+DEPARTMENT_HIRES_PER_YEAR_SQL = f"""
+SELECT dept_no, hire_year, count(DISTINCT emp_no)::BIGINT AS n_employees FROM (
+  SELECT dept_no, emp_no,
+         CASE WHEN regexp_full_match(hire_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(substr(hire_date, 1, 4) AS INT)
+              WHEN regexp_full_match(hire_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(substr(hire_date, 7, 4) AS INT)
+         END AS hire_year
+  FROM employees WHERE {_VALID} AND dept_no IN (SELECT dept_no FROM departments))
+GROUP BY dept_no, hire_year
+"""
+
 TAGGED_RECORD_UNION_SQL = f"""
 SELECT dept_no AS join_key, 'department' AS tag, coalesce(dept_name, '') AS payload FROM departments
 UNION ALL

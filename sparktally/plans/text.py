@@ -152,6 +152,12 @@ def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions(counts, [F.col("n"), F.col("word")]).select("position", "n", "word")
 
 
+def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token occurrences per token length in characters; shows junk and run-together text at a glance."""
+    lengths = _doc_lines(spark, data_dir).select(F.explode(F.transform(tokens("line"), lambda t: F.length(t))).alias("length"))
+    return lengths.groupBy("length").agg(F.count(F.lit(1)).alias("n_tokens"))
+
+
 def parse_tally_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     word, value = split_first_tab("line")
     return _tally_lines(spark, data_dir).select("line_id", word.alias("word"), value.alias("value"))
@@ -302,6 +308,11 @@ SELECT line_id,
 FROM tally_lines
 """
 
+WORD_LENGTH_HISTOGRAM_SQL = r"""
+SELECT length(token)::INT AS length, count(*)::BIGINT AS n_tokens
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM doc_lines) GROUP BY 1
+"""
+
 _VALID_TALLIES = (
     "SELECT line_id, word, TRY_CAST(trim(value, ' ') AS BIGINT) AS n FROM (" + PARSE_TALLY_LINES_SQL + ") "
     "WHERE regexp_full_match(trim(value, ' '), '[+-]?[0-9]+') "
