@@ -326,7 +326,7 @@ def run_validate_employees(
 
 
 
-# ---- reference SQL (DuckDB), stating what the queries above return ----------------------
+# ---- DuckDB SQL stating what the queries above return -----------------------------------
 
 _VALID = "emp_no IS NOT NULL AND dept_no IS NOT NULL"
 

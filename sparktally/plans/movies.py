@@ -324,7 +324,7 @@ def run_validate_ratings(spark: SparkSession, ratings_path: str, movie_lines_pat
     return rating_problem_counts(ratings, movies)
 
 
-# ---- reference SQL (DuckDB), stating what the queries above return ----------------------
+# ---- DuckDB SQL stating what the queries above return -----------------------------------
 
 _FIELD_SQL = '("(?:[^"]|"")*"|(?:[^",][^,]*)?)'
 _LINE_SQL = f"^{_FIELD_SQL},{_FIELD_SQL},{_FIELD_SQL}$"

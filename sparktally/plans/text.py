@@ -243,7 +243,7 @@ def run_merge_tally_files(
     write_tsv(merge_tallies(valid), ["word", "total"], output_dir)
 
 
-# ---- reference SQL (DuckDB), stating what the queries above return ----------------------
+# ---- DuckDB SQL stating what the queries above return -----------------------------------
 
 _WORDS = r"lower(unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')))"
 

@@ -52,7 +52,7 @@ def test_only_five_separators_split_tokens(spark):
 def test_token_classes(spark):
     row = text.token_class_totals(lines_df(spark, "dog dog cat")).first()
     assert (row.n_tokens, row.with_special, row.without_special) == (3, 0, 3)
-    row = text.token_class_totals(lines_df(spark, "'hello' 'world fastcampus hadoop !!'")).first()
+    row = text.token_class_totals(lines_df(spark, "'hello' 'world spark tally !!'")).first()
     assert (row.with_special, row.without_special) == (3, 2)
 
 
