@@ -18,7 +18,7 @@ from ..session import run_dir
 from ..sources.sinks import path_exists
 from ..sources.tables import DOC_LINES, EMPLOYEES, RATINGS, read_table, stream_source_path, table_path
 from ..sources.versioned import staged
-from .publish import changelog_writer, latest_batch, latest_per_key, read_stream, run_to_end
+from .publish import board_writer, changelog_writer, latest_batch, latest_per_key, read_stream, run_to_end
 
 WORD_COUNTS = "word STRING, n BIGINT"
 MOVIE_TOTALS = "movie_id BIGINT, n_ratings BIGINT, sum_exact DECIMAL(38,10)"
@@ -40,10 +40,12 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str):
 # ---- word counts -----------------------------------------------------------------------
 
 def run_streaming_word_count(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+    compact_every: int = 100,
 ) -> None:
     lines = read_stream(spark, source, DOC_LINES, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(_start(count_words(lines), "update", changelog_writer(output), checkpoint))
+    sink = changelog_writer(output, ["word"], WORD_COUNTS + ", batch_id BIGINT", compact_every)
+    run_to_end(_start(count_words(lines), "update", sink, checkpoint))
 
 
 def streaming_word_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -67,10 +69,12 @@ def _movie_totals(ratings: DataFrame) -> DataFrame:
 
 
 def run_streaming_movie_averages(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+    compact_every: int = 100,
 ) -> None:
     ratings = read_stream(spark, source, RATINGS, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(_start(_movie_totals(ratings), "update", changelog_writer(output), checkpoint))
+    sink = changelog_writer(output, ["movie_id"], MOVIE_TOTALS + ", batch_id BIGINT", compact_every)
+    run_to_end(_start(_movie_totals(ratings), "update", sink, checkpoint))
 
 
 def streaming_movie_results(spark: SparkSession, output: str) -> DataFrame:
@@ -105,13 +109,14 @@ def _hourly(ratings: DataFrame, watermark: str | None) -> DataFrame:
 
 def run_streaming_hourly_counts(
     spark: SparkSession, source: str, checkpoint: str, output: str,
-    watermark: str | None = None, max_files_per_trigger: int | None = None,
+    watermark: str | None = None, max_files_per_trigger: int | None = None, compact_every: int = 100,
 ) -> None:
     """Tumbling UTC hours of rated_at. Without ``watermark`` no row is ever dropped for
     lateness (window state is kept); with one, rows behind it are dropped and
     closed windows leave the state store."""
     ratings = read_stream(spark, source, RATINGS, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(_start(_hourly(ratings, watermark), "update", changelog_writer(output), checkpoint))
+    sink = changelog_writer(output, ["window_start"], HOURLY + ", batch_id BIGINT", compact_every)
+    run_to_end(_start(_hourly(ratings, watermark), "update", sink, checkpoint))
 
 
 def streaming_hourly_results(spark: SparkSession, output: str) -> DataFrame:
@@ -158,8 +163,7 @@ def run_streaming_top_rated(
             F.when(F.col("n_ratings") > 0, F.col("sum_exact").cast("double") / F.col("n_ratings"))
             .otherwise(F.lit(0.0)).alias("avg_rating"),
         )
-        board = best_distinct_averages(averages, k)
-        board.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
+        board_writer(output)(best_distinct_averages(averages, k), batch_id)
 
     run_to_end(_start(_movie_totals(ratings), "complete", publish, checkpoint))
 

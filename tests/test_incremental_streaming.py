@@ -70,10 +70,14 @@ def test_streaming_word_count_survives_restart(spark, sf001, scratch):
     import shutil
 
     shutil.copytree(f"{staging}/part-0", f"{source}/a")
-    jobs.run_streaming_word_count(spark, f"{source}/*", f"{scratch}/ckpt", f"{scratch}/out", max_files_per_trigger=1)
+    jobs.run_streaming_word_count(
+        spark, f"{source}/*", f"{scratch}/ckpt", f"{scratch}/out", max_files_per_trigger=1, compact_every=1
+    )
     shutil.copytree(f"{staging}/part-1", f"{source}/b")
     shutil.copytree(f"{staging}/part-2", f"{source}/c")
-    jobs.run_streaming_word_count(spark, f"{source}/*", f"{scratch}/ckpt", f"{scratch}/out", max_files_per_trigger=1)
+    jobs.run_streaming_word_count(
+        spark, f"{source}/*", f"{scratch}/ckpt", f"{scratch}/out", max_files_per_trigger=1, compact_every=1
+    )
     # Running again with nothing new changes nothing.
     jobs.run_streaming_word_count(spark, f"{source}/*", f"{scratch}/ckpt", f"{scratch}/out")
     _same(jobs.streaming_word_counts(spark, f"{scratch}/out"), text.count_words(lines))
