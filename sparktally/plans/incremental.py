@@ -1,25 +1,28 @@
 """Persistent tables kept current batch by batch.
 
-Each job reads the last committed version of its table, folds in the pending
-batches and commits the new table together with the set of batch keys it has
-applied (files or load days) in one commit record. A rerun skips applied keys,
-so a batch is never counted twice, and a stop between writing and committing
-leaves the previous version in force.
-
-Batches are disjoint sets of input rows, and each fold is an aggregation that
-Spark combines inside tasks, so the state written per commit is bounded by the
-number of keys (words, movies, user-movie pairs), not by the rows seen.
+Each job folds pending batches (files or load days) into a versioned table and
+records the batch keys it applied in the same commit. A rerun skips applied
+keys, so a batch is never counted twice, and a stop between writing and
+committing leaves the previous version in force.
+
+Commits are merge-on-read: a commit adds one folder holding just the batch's
+aggregate (its cost is the batch, not the table), readers combine the folders
+with a partial aggregation, and once a part has ``compact_after`` folders the
+next commit rewrites it as one aggregated folder. State stays bounded by the
+number of keys (words, movies, user-movie pairs) times that small factor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ratings import EXACT, has_rating, latest_per_user_movie, usable_rating, utc_date
 from ..session import run_dir
 from ..sources.tables import read_table
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import Append, VersionedTable
 from .text import count_words
 
 WORD_STATE = "word STRING, n BIGINT"
@@ -27,6 +30,21 @@ FILE_KEYS = "file_path STRING"
 MOVIE_STATE = "movie_id BIGINT, n_ratings BIGINT, sum_exact DECIMAL(38,10)"
 DAY_KEYS = "load_date DATE"
 CURRENT_STATE = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, loaded_at TIMESTAMP"
+COMPACT_AFTER = 8
+
+
+def _fold(
+    table: VersionedTable, part: str, delta: DataFrame, combine: Callable[[DataFrame], DataFrame],
+    schema: str, compact_after: int,
+):
+    """Add ``delta`` as one more folder of ``part``, or compact the part with it when it has enough folders."""
+    if len(table.folders(part)) + 1 >= compact_after:
+        return combine(table.read(part, schema).unionByName(delta))
+    return Append(delta)
+
+
+def _distinct(df: DataFrame) -> DataFrame:
+    return df.distinct()
 
 
 def _pending_days(rows: DataFrame, done: DataFrame) -> list:
@@ -42,7 +60,17 @@ def _chunks(days: list, size: int) -> list[list]:
 
 # ---- word counts by file batches -------------------------------------------------------
 
-def update_word_counts(spark: SparkSession, lines: DataFrame, state_root: str, batches: int = 4) -> DataFrame:
+def _sum_words(df: DataFrame) -> DataFrame:
+    return df.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def word_counts_of(spark: SparkSession, state_root: str) -> DataFrame:
+    return _sum_words(VersionedTable(spark, state_root).read("table", WORD_STATE))
+
+
+def update_word_counts(
+    spark: SparkSession, lines: DataFrame, state_root: str, batches: int = 4, compact_after: int = COMPACT_AFTER
+) -> DataFrame:
     """Fold files not yet counted into the word-count table at ``state_root``, in ``batches`` commits.
 
     Files are assigned to batches by a hash of their path, so every file's
@@ -54,12 +82,14 @@ def update_word_counts(spark: SparkSession, lines: DataFrame, state_root: str, b
     batch_of = F.pmod(F.xxhash64("file_path"), F.lit(batches))
     for b in range(batches):
         batch = pending.where(batch_of == b)
-        counts = count_words(batch)
-        state = table.read("table", WORD_STATE)
-        merged = state.unionByName(counts).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
-        files = table.read("done", FILE_KEYS).unionByName(batch.select("file_path").distinct())
-        table.commit({"table": merged, "done": files}, note=f"file batch {b} of {batches}")
-    return table.read("table", WORD_STATE)
+        table.commit(
+            {
+                "table": _fold(table, "table", count_words(batch), _sum_words, WORD_STATE, compact_after),
+                "done": _fold(table, "done", batch.select("file_path").distinct(), _distinct, FILE_KEYS, compact_after),
+            },
+            note=f"file batch {b} of {batches}",
+        )
+    return word_counts_of(spark, state_root)
 
 
 def incremental_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,33 +99,39 @@ def incremental_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- per-movie sums by load day --------------------------------------------------------
 
+def _sum_movies(df: DataFrame) -> DataFrame:
+    return df.groupBy("movie_id").agg(
+        F.sum("n_ratings").cast("bigint").alias("n_ratings"), F.sum("sum_exact").cast(EXACT).alias("sum_exact")
+    )
+
+
+def movie_totals_of(spark: SparkSession, state_root: str) -> DataFrame:
+    state = _sum_movies(VersionedTable(spark, state_root).read("table", MOVIE_STATE))
+    total = F.col("sum_exact").cast("double")
+    return state.select("movie_id", "n_ratings", total.alias("sum_rating"), (total / F.col("n_ratings")).alias("avg_rating"))
+
+
 def update_movie_totals(
-    spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = 1830
+    spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = 1830,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Fold each pending load day's per-movie counts and exact sums into the table at ``state_root``."""
     table = VersionedTable(spark, state_root)
-    rows = ratings.where(F.col("movie_id").isNotNull() & has_rating()).withColumn(
-        "load_date", utc_date("loaded_at")
-    )
+    rows = ratings.where(F.col("movie_id").isNotNull() & has_rating()).withColumn("load_date", utc_date("loaded_at"))
     for days in _chunks(_pending_days(rows, table.read("done", DAY_KEYS)), days_per_commit):
         batch = rows.where(F.col("load_date").isin(days))
         partial = batch.groupBy("movie_id").agg(
             F.count(F.lit(1)).alias("n_ratings"), F.sum(F.col("rating").cast(EXACT)).alias("sum_exact")
         )
-        state = table.read("table", MOVIE_STATE)
-        merged = state.unionByName(partial).groupBy("movie_id").agg(
-            F.sum("n_ratings").cast("bigint").alias("n_ratings"),
-            F.sum("sum_exact").cast(EXACT).alias("sum_exact"),
+        applied = spark.createDataFrame([(d,) for d in days], DAY_KEYS)
+        table.commit(
+            {
+                "table": _fold(table, "table", partial, _sum_movies, MOVIE_STATE, compact_after),
+                "done": _fold(table, "done", applied, _distinct, DAY_KEYS, compact_after),
+            },
+            note=f"load days {days[0]} to {days[-1]}",
         )
-        applied = table.read("done", DAY_KEYS).unionByName(spark.createDataFrame([(d,) for d in days], DAY_KEYS))
-        table.commit({"table": merged, "done": applied}, note=f"load days {days[0]} to {days[-1]}")
-    state = table.read("table", MOVIE_STATE)
-    return state.select(
-        "movie_id",
-        "n_ratings",
-        F.col("sum_exact").cast("double").alias("sum_rating"),
-        (F.col("sum_exact").cast("double") / F.col("n_ratings")).alias("avg_rating"),
-    )
+    return movie_totals_of(spark, state_root)
 
 
 def incremental_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,23 +141,33 @@ def incremental_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- current ratings by load day -------------------------------------------------------
 
+def current_ratings_of(spark: SparkSession, state_root: str) -> DataFrame:
+    return latest_per_user_movie(VersionedTable(spark, state_root).read("table", CURRENT_STATE))
+
+
 def upsert_current_ratings(
-    spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = 1830
+    spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = 1830,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Merge load days, oldest first, into the current-ratings table at ``state_root``.
 
     A stored row is replaced only by a later one (rated_at, then loaded_at,
     then rating), so reapplying a day changes nothing; applied days are
-    recorded in the same commit as the merged table.
+    recorded in the same commit as the merged rows.
     """
     table = VersionedTable(spark, state_root)
     rows = ratings.where(usable_rating()).withColumn("load_date", utc_date("loaded_at"))
     for days in _chunks(_pending_days(rows, table.read("done", DAY_KEYS)), days_per_commit):
-        batch = rows.where(F.col("load_date").isin(days)).drop("load_date")
-        merged = latest_per_user_movie(table.read("table", CURRENT_STATE).unionByName(batch))
-        applied = table.read("done", DAY_KEYS).unionByName(spark.createDataFrame([(d,) for d in days], DAY_KEYS))
-        table.commit({"table": merged, "done": applied}, note=f"load days {days[0]} to {days[-1]}")
-    return table.read("table", CURRENT_STATE)
+        batch = latest_per_user_movie(rows.where(F.col("load_date").isin(days)).drop("load_date"))
+        applied = spark.createDataFrame([(d,) for d in days], DAY_KEYS)
+        table.commit(
+            {
+                "table": _fold(table, "table", batch, latest_per_user_movie, CURRENT_STATE, compact_after),
+                "done": _fold(table, "done", applied, _distinct, DAY_KEYS, compact_after),
+            },
+            note=f"load days {days[0]} to {days[-1]}",
+        )
+    return current_ratings_of(spark, state_root)
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,12 @@
 Layout under ``root``::
 
     _commits/v000001.json   one small record per commit
-    v000001-<id>/<part>/    the Parquet parts of version 1 (e.g. table, done)
+    v000001-<id>/<part>/    Parquet folders written by version 1 (e.g. table, done)
+
+A version lists, per part, the folders that make it up. A part can be
+rewritten whole, or extended with one more folder (a delta) while keeping the
+folders of the previous version, so a commit can cost the size of its batch
+rather than the size of the table; readers union the folders.
 
 A version becomes visible only when its commit record appears. The record is
 written to a temporary name and renamed into place, which the file system does
@@ -28,9 +33,21 @@ from pyspark.sql import DataFrame, SparkSession
 class Commit:
     version: int
     path: str
-    parts: tuple[str, ...]
+    parts: dict[str, list[str]]
     note: str
 
+    @staticmethod
+    def from_json(text: str) -> "Commit":
+        rec = json.loads(text)
+        return Commit(rec["version"], rec["path"], dict(rec["parts"]), rec.get("note", ""))
+
+
+class Append:
+    """A commit value that adds ``df`` as one more folder of a part, keeping the previous ones."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+
 
 class _FileSystem:
     """The Hadoop file system of a path, for listing, reading and renaming small files."""
@@ -80,39 +97,48 @@ class VersionedTable:
         self.log = f"{self.root}/_commits"
         self.fs = _FileSystem(spark, self.root)
 
+    def _names(self) -> list[str]:
+        return sorted(n for n in self.fs.list_names(self.log) if n.startswith("v") and n.endswith(".json"))
+
     def commits(self) -> list[Commit]:
         """All commit records, oldest first (one small file per commit)."""
-        names = sorted(n for n in self.fs.list_names(self.log) if n.startswith("v") and n.endswith(".json"))
-        out = []
-        for name in names:
-            rec = json.loads(self.fs.read_text(f"{self.log}/{name}"))
-            out.append(Commit(rec["version"], rec["path"], tuple(rec["parts"]), rec.get("note", "")))
-        return out
+        return [Commit.from_json(self.fs.read_text(f"{self.log}/{n}")) for n in self._names()]
 
     def latest(self) -> Commit | None:
-        names = sorted(n for n in self.fs.list_names(self.log) if n.startswith("v") and n.endswith(".json"))
-        if not names:
-            return None
-        rec = json.loads(self.fs.read_text(f"{self.log}/{names[-1]}"))
-        return Commit(rec["version"], rec["path"], tuple(rec["parts"]), rec.get("note", ""))
+        names = self._names()
+        return Commit.from_json(self.fs.read_text(f"{self.log}/{names[-1]}")) if names else None
 
-    def read(self, part: str = "table", schema: str | None = None) -> DataFrame | None:
-        """The latest committed version of ``part``; an empty frame of ``schema`` (or None) before any."""
+    def folders(self, part: str = "table") -> list[str]:
         head = self.latest()
-        if head is None or part not in head.parts:
+        return list(head.parts.get(part, [])) if head else []
+
+    def read(self, part: str = "table", schema: str | None = None) -> DataFrame | None:
+        """The latest committed rows of ``part`` (the union of its folders);
+        an empty frame of ``schema`` (or None) before any."""
+        folders = self.folders(part)
+        if not folders:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{head.path}/{part}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def commit(self, parts: Mapping[str, "DataFrame | Append"], note: str = "") -> int:
+        """Write every part of a new version, then publish it with one commit record.
 
-    def commit(self, parts: Mapping[str, DataFrame], note: str = "") -> int:
-        """Write every part of a new version, then publish it with one commit record."""
+        A DataFrame replaces the part; an ``Append`` adds a folder to it. Parts
+        not named are carried over from the previous version unchanged.
+        """
         head = self.latest()
         version = (head.version if head else 0) + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{path}/{name}")
-        record = {"version": version, "path": path, "parts": list(parts), "note": note}
+        layout = {k: list(v) for k, v in (head.parts.items() if head else [])}
+        for name, value in parts.items():
+            folder = f"{path}/{name}"
+            df = value.df if isinstance(value, Append) else value
+            df.write.mode("errorifexists").parquet(folder)
+            layout[name] = (layout.get(name, []) if isinstance(value, Append) else []) + [folder]
+        record = {"version": version, "path": path, "parts": layout, "note": note}
         self.fs.publish(f"{self.log}/v{version:06d}.json", json.dumps(record))
         return version
 

@@ -21,9 +21,9 @@ def test_incremental_word_count_resumes_without_double_counting(spark, sf001, sc
     files = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
     first = lines.where(F.col("file_path") == files[0])
     state = f"{scratch}/wc"
-    incremental.update_word_counts(spark, first, state, batches=2)
+    incremental.update_word_counts(spark, first, state, batches=2, compact_after=3)
     # The whole corpus arrives later, including the file already counted.
-    result = incremental.update_word_counts(spark, lines, state, batches=3)
+    result = incremental.update_word_counts(spark, lines, state, batches=3, compact_after=3)
     _same(result, text.count_words(lines))
     versions = len(VersionedTable(spark, state).commits())
     again = incremental.update_word_counts(spark, lines, state, batches=3)
@@ -35,8 +35,8 @@ def test_incremental_movie_averages_skip_applied_days(spark, sf001, scratch):
     ratings = read_table(spark, sf001, "ratings")
     state = f"{scratch}/movies"
     early = ratings.where(F.col("loaded_at") < F.lit("2016-01-01").cast("timestamp"))
-    incremental.update_movie_totals(spark, early, state, days_per_commit=400)
-    result = incremental.update_movie_totals(spark, ratings, state, days_per_commit=900)
+    incremental.update_movie_totals(spark, early, state, days_per_commit=400, compact_after=3)
+    result = incremental.update_movie_totals(spark, ratings, state, days_per_commit=900, compact_after=3)
     again = incremental.update_movie_totals(spark, ratings, state)
     expected = movies.rating_totals(ratings).select(
         "movie_id", "n_ratings", F.col("sum_rating").cast("double").alias("sum_rating"),
@@ -50,8 +50,8 @@ def test_upsert_ratings_equals_latest_rows(spark, odd, scratch):
     ratings = read_table(spark, odd, "ratings")
     state = f"{scratch}/current"
     early = ratings.where(F.col("loaded_at") < F.lit("2018-07-01").cast("timestamp"))
-    incremental.upsert_current_ratings(spark, early, state, days_per_commit=1000)
-    result = incremental.upsert_current_ratings(spark, ratings, state, days_per_commit=1000)
+    incremental.upsert_current_ratings(spark, early, state, days_per_commit=700, compact_after=2)
+    result = incremental.upsert_current_ratings(spark, ratings, state, days_per_commit=700, compact_after=2)
     _same(result, movies.latest_ratings(ratings))
 
 
@@ -119,3 +119,19 @@ def test_streaming_enrich_matches_batch(spark, odd, scratch):
     jobs.run_streaming_enrich(spark, f"{scratch}/src/*", lookup, root, max_files_per_trigger=1)
     jobs.run_streaming_enrich(spark, f"{scratch}/src/*", lookup, root)
     _same(jobs.streaming_enriched(spark, root), enrich_with_lookup(emp, lookup))
+
+
+def test_versioned_table_ignores_a_write_that_was_never_committed(spark, scratch):
+    from sparktally.sources.versioned import Append
+
+    table = VersionedTable(spark, f"{scratch}/t")
+    one = spark.createDataFrame([(1,)], "x INT")
+    table.commit({"table": one})
+    # A run that wrote its data but stopped before publishing the commit record.
+    spark.createDataFrame([(99,)], "x INT").write.parquet(f"{scratch}/t/v000002-stopped/table")
+    assert [r.x for r in table.read("table").collect()] == [1]
+    table.commit({"table": Append(spark.createDataFrame([(2,)], "x INT"))})
+    assert sorted(r.x for r in table.read("table").collect()) == [1, 2]
+    table.commit({"table": spark.createDataFrame([(3,)], "x INT")})
+    assert [r.x for r in table.read("table").collect()] == [3]
+    assert [c.version for c in table.commits()] == [1, 2, 3]
