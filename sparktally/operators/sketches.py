@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import sys
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
@@ -55,17 +55,16 @@ def frequent_items(
     """Up to ``max_rows`` words with estimated counts ``n_est`` (never above the true count).
 
     Words whose estimate is below ``min_share`` of all words are left out, so
-    every listed word truly reaches that share.
+    every listed word truly reaches that share. The total number of words
+    travels as one extra row through the take-ordered limit, so the share is
+    applied to at most ``max_rows`` + 1 rows.
     """
     summaries = words.select("word").mapInPandas(_summaries(capacity), SUMMARY_SCHEMA)
     merged = summaries.groupBy("word").agg(F.sum("cnt").alias("n_est"), F.sum("total").alias("t"))
-    total = merged.where(F.col("word").isNull()).select(F.col("t").alias("_total"))
-    candidates = merged.where(F.col("word").isNotNull()).select("word", "n_est")
-    # `total` is a single row.
-    kept = candidates.join(F.broadcast(total), how="inner", on=F.lit(True)).where(
-        F.col("n_est") >= F.col("_total") * min_share
-    )
-    return kept.orderBy(F.col("n_est").desc(), F.col("word")).limit(max_rows).select("word", "n_est")
+    best = merged.orderBy(F.col("word").isNull().desc(), F.col("n_est").desc(), F.col("word")).limit(max_rows + 1)
+    with_total = best.withColumn("_total", F.max("t").over(Window.partitionBy()))
+    kept = with_total.where(F.col("word").isNotNull() & (F.col("n_est") >= F.col("_total") * min_share))
+    return kept.select("word", "n_est")
 
 
 # Python tasks receive these functions by value, so executors need not have the package installed.
