@@ -106,17 +106,20 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, lines and occurrences per word.
 
-    Three aggregation levels (word, file, line) -> (word, file) -> word. Each
-    level combines inside tasks before its shuffle, so neither a hot word nor a
-    huge file concentrates raw rows in one task.
+    A line never spans tasks, so each line emits its word occurrences plus one
+    marker per distinct word of the line (``array_distinct``) in a single
+    explode; lines containing a word are then counted by summing markers, with
+    no shuffle at line level. Two aggregation levels follow, (word, file) then
+    word, each combined inside tasks before its shuffle, so neither a hot word
+    nor a huge file concentrates raw rows in one task.
     """
-    lines = _doc_lines(spark, data_dir)
-    per_line = lines.select("file_path", "line_id", F.explode(words("line")).alias("word")).groupBy(
-        "word", "file_path", "line_id"
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    per_file = per_line.groupBy("word", "file_path").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("_n").alias("_n")
+    lines = _doc_lines(spark, data_dir).select("file_path", words("line").alias("_w"))
+    occurrences = F.transform("_w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("first")))
+    markers = F.transform(
+        F.array_distinct("_w"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("first"))
     )
+    items = lines.select("file_path", F.explode(F.concat(occurrences, markers)).alias("_i")).select("file_path", "_i.*")
+    per_file = items.groupBy("word", "file_path").agg(F.sum("occ").alias("_n"), F.sum("first").alias("_lines"))
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("_lines").cast("bigint").alias("n_lines"),
