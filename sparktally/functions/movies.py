@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 _QUOTED = '"(?:[^"]++|"")*+"'
 _PLAIN = '(?:[^",][^,]*+)?+'
 _FIELD = f"({_QUOTED}|{_PLAIN})"
-THREE_FIELDS = f"^{_FIELD},{_FIELD},{_FIELD}$"
-ID_PATTERN = "^[0-9]{1,18}$"
+THREE_FIELDS = f"^{_FIELD},{_FIELD},{_FIELD}\\z"
+ID_PATTERN = "^[0-9]{1,18}\\z"
 # Release year: a title ending in " (YYYY)".
-YEAR_PATTERN = " \\(([0-9]{4})\\)$"
+YEAR_PATTERN = " \\(([0-9]{4})\\)\\z"
 
 
 def strip_cr(line: Column | str) -> Column:
     col = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")
 
 
 def unquote(field: Column) -> Column:

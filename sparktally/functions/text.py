@@ -43,7 +43,7 @@ def split_first_tab(line: Column | str) -> tuple[Column, Column]:
 
 
 # A count field: optional sign and ASCII digits, surrounded by optional spaces.
-COUNT_PATTERN = "^ *[+-]?[0-9]+ *$"
+COUNT_PATTERN = "^ *[+-]?[0-9]+ *\\z"
 
 
 def tally_problem(line: Column | str) -> Column:
@@ -63,4 +63,4 @@ def tally_problem(line: Column | str) -> Column:
 def parse_count(value: Column) -> Column:
     """Signed 64-bit value of a count field, NULL if it is not one."""
     trimmed = F.trim(value, F.lit(" "))
-    return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike("^[+-]?[0-9]+\\z"), trimmed.try_cast("bigint"))

@@ -207,8 +207,8 @@ def employee_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Hire dates come as YYYY-MM-DD or DD/MM/YYYY; anything else has no year.
-ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_FIRST_DATE = "^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+DAY_FIRST_DATE = "^[0-9]{2}/[0-9]{2}/[0-9]{4}\\z"
 
 
 def hire_year(col: str = "hire_date") -> Column:

@@ -257,3 +257,17 @@ def test_top_rated_stages_once_and_refuses_existing_output(spark, scratch):
 )
 def test_double_text_forms(value, text_form):
     assert java_double(value) == text_form
+
+
+def test_carriage_returns_are_not_line_ends_inside_values(spark):
+    valid, bad = text.parse_tallies(tally_df(spark, "w\t5\r", "v\t6"))
+    assert as_dict(valid, "word", "n") == {"v": 6}
+    assert [r.reason for r in bad.collect()] == ["not_a_number"]
+    lines = movie_df(spark, "17,Plain (1999),Drama\r\r", '18,Title,"Drama"\r\r', "19,Film (1999)\r,Drama")
+    valid, bad = movies.parse_catalogue_lines(lines)
+    assert {r.movie_id: r.genres for r in valid.collect()} == {17: "Drama\r", 19: "Drama"}
+    assert [r.line_id for r in bad.collect()] == [2]
+    from sparktally.functions.movies import release_year
+
+    years = {r.movie_id: r.y for r in valid.select("movie_id", release_year("title").alias("y")).collect()}
+    assert years == {17: 1999, 19: None}
