@@ -30,16 +30,19 @@ def positions(
     """Add a 1-based ``name`` column: each row's place in ``order``, restarting per ``groups``.
 
     Rows that tie on every order column take consecutive positions in any order;
-    callers project away columns that differ between such rows first. The data
-    is range-partitioned once on (groups, order); per-partition and per-group
-    counts are summed into offsets (a table of at most partitions + groups
-    rows) and joined back.
+    callers project away columns that differ between such rows first. A row id
+    is the last sort key, so even a group of identical rows holding a third of
+    the data is split across range partitions. The data is range-partitioned
+    once on (groups, order, row id); per-partition and per-group counts are
+    summed into offsets (a table of at most partitions + groups rows) and
+    joined back.
     """
     order_cols = _cols(order)
     group_cols = [F.col(g).asc_nulls_first() for g in groups]
-    sort_key = group_cols + order_cols
+    sort_key = group_cols + order_cols + [F.col("_tie")]
     ranged = (
-        df.repartitionByRange(*sort_key)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*sort_key)
         .sortWithinPartitions(*sort_key)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -66,7 +69,7 @@ def positions(
     joined = ranged.join(offsets, on=cond).drop(*renamed)
     return joined.withColumn(
         name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
-    ).drop("_pid", "_mid", "_first", "_offset")
+    ).drop("_pid", "_mid", "_first", "_offset", "_tie")
 
 
 def sort_global(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

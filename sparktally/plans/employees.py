@@ -95,14 +95,18 @@ def enrich_unique(emp: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
-def enrich_pairs(emp: DataFrame, departments: DataFrame) -> DataFrame:
+def enrich_pairs(emp: DataFrame, departments: DataFrame, strategy: str = "auto") -> DataFrame:
     """Inner equi-join: every valid employee row with every department row of its code.
 
-    A checked-small department side is broadcast; otherwise a sort-merge join,
-    where adaptive execution splits the partition of a hot department.
+    ``strategy="auto"`` broadcasts a checked-small department side and uses a
+    sort-merge join otherwise; ``"merge"`` always sort-merges (both sides
+    shuffled and sorted by code), where adaptive execution splits the
+    partition of a hot department.
     """
     dept = departments.select("dept_no", "dept_name")
-    dept, small = broadcast_if_small(dept)
+    small = False
+    if strategy == "auto":
+        dept, small = broadcast_if_small(dept)
     if not small:
         dept = dept.hint("merge")
     joined = valid_employees(emp).join(dept, "dept_no", "inner")

@@ -1,6 +1,7 @@
 """Physical plans have the shapes the jobs rely on for large inputs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparktally.plans import employees, movies, ratings, text
 
@@ -47,3 +48,27 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_latest_ratings_use_hash_aggregation(spark, sf001):
     plan = executed(movies.latest_rating_per_user_movie(spark, sf001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_merge_strategy_sort_merges(spark, sf001):
+    from sparktally.sources.tables import read_table
+
+    emp = read_table(spark, sf001, "employees")
+    dept = read_table(spark, sf001, "departments")
+    plan = executed(employees.enrich_pairs(emp, dept, strategy="merge"))
+    assert "SortMergeJoin" in plan
+
+
+def test_positions_split_a_hot_group_of_identical_rows(spark):
+    rows = spark.createDataFrame([(1, "w")] * 3000 + [(i, f"x{i}") for i in range(30)], "n INT, word STRING")
+    from sparktally.operators.ordering import positions
+
+    # Tiny data would be coalesced into one partition; keep the range partitions visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = positions(rows, ["n", "word"])
+        assert sorted(r.position for r in ranked.collect()) == list(range(1, 3031))
+        sizes = ranked.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 3000
