@@ -44,6 +44,11 @@ def test_rating_model_beats_or_matches_movie_mean(spark, sf001):
     assert predicted.select("user_id", "movie_id").distinct().count() == bounds[2]
 
 
+def test_rating_model_report_row(spark, odd):
+    row = recommend.rating_model_report(spark, odd).first()
+    assert row.test_rmse <= row.baseline_rmse + 1e-12 and row.n_test > 0
+
+
 def test_recommendations_match_brute_force(spark, odd):
     r = read_table(spark, odd, "ratings")
     cat = movies.catalogue(read_table(spark, odd, "movie_lines"))
