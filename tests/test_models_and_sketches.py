@@ -136,3 +136,18 @@ def test_ingested_files_round_trip(spark, sf001, scratch):
         content = "".join(line + "\n" for line in group["line"])
         expected += [(path, piece) for piece in content.replace("\r\n", "\n").replace("\r", "\n").split("\n")[:-1]]
     assert sorted(map(tuple, got[["file_path", "line"]].values.tolist())) == sorted(expected)
+
+
+def test_similarity_same_with_many_user_chunks(spark, odd):
+    from sparktally.operators.similarity import nearest_neighbours, pair_statistics
+
+    r = read_table(spark, odd, "ratings")
+    cat = movies.catalogue(read_table(spark, odd, "movie_lines"))
+    current = movies.latest_ratings(r).join(cat.select("movie_id"), "movie_id", "left_semi").select(
+        "user_id", "movie_id", "rating"
+    )
+    pruned = nearest_neighbours(pair_statistics(current, keep_best=10))
+    chunked = nearest_neighbours(pair_statistics(current, movie_block=50, max_group_rows=500, keep_best=10))
+    got = {(x.movie_id, x.rank): (x.neighbor_id, x.n_common, round(x.similarity, 12)) for x in chunked.collect()}
+    want = {(x.movie_id, x.rank): (x.neighbor_id, x.n_common, round(x.similarity, 12)) for x in pruned.collect()}
+    assert got == want
