@@ -135,7 +135,12 @@ def streaming_hourly_rating_counts(spark: SparkSession, data_dir: str) -> DataFr
 def windowed_counts_with_watermark(
     spark: SparkSession, arrivals: str, root: str, watermark: str = "1 day", max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Hourly counts over arrival files with a lateness watermark; returns the published windows."""
+    """Hourly counts over arrival files with a lateness watermark; returns the published windows.
+
+    The watermark trails the newest event time by ``watermark``. As in Spark's
+    stateful operators, a micro-batch's rows are judged late against the
+    watermark reached by the batch before it, and late rows are dropped.
+    """
     run_streaming_hourly_counts(
         spark, arrivals, f"{root}/checkpoint", f"{root}/hours", watermark=watermark,
         max_files_per_trigger=max_files_per_trigger,

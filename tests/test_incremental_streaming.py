@@ -1,6 +1,8 @@
 """Incremental and streaming jobs end with the same rows as their batch counterparts,
 also when stopped and restarted, or when a batch is offered again."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from sparktally.plans import incremental, movies, text
@@ -135,3 +137,25 @@ def test_versioned_table_ignores_a_write_that_was_never_committed(spark, scratch
     table.commit({"table": spark.createDataFrame([(3,)], "x INT")})
     assert [r.x for r in table.read("table").collect()] == [3]
     assert [c.version for c in table.commits()] == [1, 2, 3]
+
+
+def test_watermark_drops_rows_behind_it(spark, scratch):
+    # Made-up arrivals, one file per micro-batch. A late row is judged against the
+    # watermark of the batch before it, so the old row comes two files after the
+    # event times that moved the watermark past it.
+    arrivals = {
+        "a": [(1, 1, 4.0, "2020-01-05 10:15:00", "2020-01-05 10:20:00"), (2, 1, 3.0, "2020-01-05 11:05:00", "2020-01-05 11:06:00")],
+        "b": [(3, 2, 5.0, "2020-01-05 12:30:00", "2020-01-05 12:31:00")],
+        "c": [(4, 2, 2.0, "2020-01-03 09:00:00", "2020-01-05 12:40:00"), (5, 3, 1.0, "2020-01-05 12:45:00", "2020-01-05 12:50:00")],
+    }
+    for name, rows in arrivals.items():
+        df = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at STRING, loaded_at STRING")
+        df.select("user_id", "movie_id", "rating", F.col("rated_at").cast("timestamp"), F.col("loaded_at").cast("timestamp")) \
+            .coalesce(1).write.parquet(f"{scratch}/arrivals/{name}")
+        time.sleep(1.1)
+    got = jobs.windowed_counts_with_watermark(spark, f"{scratch}/arrivals/*", f"{scratch}/wm", watermark="1 day")
+    hours = {r.window_start.strftime("%d %H"): r.n_rows for r in got.collect()}
+    assert hours == {"05 10": 1, "05 11": 1, "05 12": 2}
+    jobs.run_streaming_hourly_counts(spark, f"{scratch}/arrivals/*", f"{scratch}/ck2", f"{scratch}/all", max_files_per_trigger=1)
+    kept = {r.window_start.strftime("%d %H"): r.n_rows for r in jobs.streaming_hourly_results(spark, f"{scratch}/all").collect()}
+    assert kept == {"05 10": 1, "05 11": 1, "05 12": 2, "03 09": 1}
