@@ -217,24 +217,26 @@ def run_word_count_with_counters(spark: SparkSession, input_path: str, output_di
     return {k: int(v) for k, v in obs.get.items()}
 
 
-def run_word_count_sorted(spark: SparkSession, input_path: str, output_dir: str) -> None:
-    """Count and sort in one run; ``n<TAB>word`` lines, least frequent first, in part-file order."""
+def run_word_count_sorted(spark: SparkSession, input_path: str, output_dir: str, single_file: bool = False) -> None:
+    """Count and sort in one run; ``n<TAB>word`` lines, least frequent first, in part-file order
+    (or in one file with ``single_file``)."""
     counts = count_words(spark.read.parquet(input_path))
     ordered = positions(counts, [F.col("n"), F.col("word")]).sortWithinPartitions("position")
-    write_tsv(ordered, ["n", "word"], output_dir)
+    write_tsv(ordered, ["n", "word"], output_dir, single_file=single_file)
 
 
 def run_sort_word_count(
-    spark: SparkSession, input_path: str, output_dir: str, quarantine_dir: str
+    spark: SparkSession, input_path: str, output_dir: str, quarantine_dir: str, single_file: bool = False
 ) -> None:
-    """Read ``word<TAB>count`` text lines (a file or folder), quarantine bad ones, write sorted ``n<TAB>word``."""
+    """Read ``word<TAB>count`` text lines (a file or folder), quarantine bad ones, write sorted ``n<TAB>word``
+    (in part-file order, or in one file with ``single_file``)."""
     raw = spark.read.text(input_path).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
     )
     valid, bad = parse_tallies(raw)
     bad.write.mode("errorifexists").parquet(quarantine_dir)
     ordered = sort_tallies(valid).sortWithinPartitions("position")
-    write_tsv(ordered, ["n", "word"], output_dir)
+    write_tsv(ordered, ["n", "word"], output_dir, single_file=single_file)
 
 
 def run_merge_tally_files(

@@ -22,13 +22,18 @@ def tsv_line(cols: Sequence[Column | str]) -> Column:
     return F.concat_ws("\t", *parts).alias("value")
 
 
-def write_tsv(df: DataFrame, cols: Sequence[Column | str], path: str) -> None:
+def write_tsv(df: DataFrame, cols: Sequence[Column | str], path: str, single_file: bool = False) -> None:
     """Write ``col1<TAB>col2...`` lines as text part files; fail if ``path`` exists.
 
     Part files follow the DataFrame's partition order, so a sorted DataFrame
     yields a totally ordered output when its part files are read in name order.
+    ``single_file`` concatenates the partitions, in order, into one part file
+    (one writing task: for outputs that must be a single file).
     """
-    df.select(tsv_line(cols)).write.mode("errorifexists").text(path)
+    lines = df.select(tsv_line(cols))
+    if single_file:
+        lines = lines.coalesce(1)
+    lines.write.mode("errorifexists").text(path)
 
 
 def write_lines(df: DataFrame, line: Column | str, path: str) -> None:

@@ -26,6 +26,10 @@ def test_text_jobs_write_their_outputs(spark, odd, scratch):
     written = [ln for p in parts for ln in open(f"{scratch}/sorted/{p}", encoding="utf-8").read().split("\n")[:-1]]
     expected = [f"{r.n}\t{r.word}" for r in text.word_count_sorted(spark, odd).orderBy("position").collect()]
     assert written == expected
+    text.run_word_count_sorted(spark, docs, f"{scratch}/one", single_file=True)
+    parts = [p for p in os.listdir(f"{scratch}/one") if p.startswith("part-")]
+    assert len(parts) == 1
+    assert open(f"{scratch}/one/{parts[0]}", encoding="utf-8").read().split("\n")[:-1] == expected
     text.run_merge_tally_files(spark, tallies, f"{scratch}/merged", f"{scratch}/bad")
     assert len(lines_in(spark, f"{scratch}/merged")) == text.merge_tally_files(spark, odd).count()
     bad = spark.read.parquet(f"{scratch}/bad")
