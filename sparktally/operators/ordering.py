@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .relational import broadcast_if_small
 
 
@@ -35,7 +36,7 @@ def positions(
     the data is split across range partitions. The data is range-partitioned
     once on (groups, order, row id); per-partition and per-group counts are
     summed into offsets (a table of at most partitions + groups rows) and
-    joined back.
+    joined back within the same query.
     """
     order_cols = _cols(order)
     group_cols = [F.col(g).asc_nulls_first() for g in groups]
@@ -60,11 +61,12 @@ def positions(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    if groups:
-        offsets, _ = broadcast_if_small(offsets)
-    else:
+    if not groups:
         # One row per partition: bounded by the partition count.
         offsets = F.broadcast(offsets)
+    # With groups the offsets stay in this query, so the range shuffle is computed once
+    # and reused by both sides; adaptive execution broadcasts them once their measured
+    # size is known to be small, and shuffles otherwise.
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(part_keys, renamed)]
     joined = ranged.join(offsets, on=cond).drop(*renamed)
     return joined.withColumn(
@@ -147,7 +149,7 @@ def attach_group_head(
         "_head_key",
         *[F.col("_head_key")[c].alias(f"head_{c}") for c in head_cols],
     )
-    heads, _ = broadcast_if_small(heads)
+    heads, _ = broadcast_if_small(materialize(heads, "group_heads"))
     joined = keyed.join(heads, group)
     is_head = F.col("_key") == F.col("_head_key")
     out_cols = [group, *keep, *[f"head_{c}" for c in head_cols]]
