@@ -8,16 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where a local session without a checkpoint folder keeps its private work folder.
+LOCAL_WORK_CONF = "sparktally.local.workDir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints, staging and job state.
+    """Return the shared folder for staging, materialised tables and job state.
 
     The folder is read from ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh private folder; a cluster session must
-    name a shared folder, because executors and restarts need to see it.
+    without that setting gets a fresh private folder (remembered in the
+    session); a cluster session must name a shared folder, because executors
+    and restarts need to see it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_WORK_CONF, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -25,8 +28,7 @@ def work_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for its state"
             )
         root = tempfile.mkdtemp(prefix="sparktally-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
+        spark.conf.set(LOCAL_WORK_CONF, root)
     return root.rstrip("/")
 
 

@@ -271,3 +271,26 @@ def test_carriage_returns_are_not_line_ends_inside_values(spark):
 
     years = {r.movie_id: r.y for r in valid.select("movie_id", release_year("title").alias("y")).collect()}
     assert years == {17: 1999, 19: None}
+
+
+def test_work_root_fallback_only_for_local_sessions():
+    from sparktally import session
+
+    class Conf(dict):
+        def get(self, key, default=None):
+            return super().get(key, default)
+
+        def set(self, key, value):
+            self[key] = value
+
+    class Fake:
+        def __init__(self, master, conf):
+            self.conf = Conf(conf)
+            self.sparkContext = type("SC", (), {"master": master})()
+
+    assert session.work_root(Fake("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ck/"})) == "hdfs:///shared/ck"
+    local = Fake("local[4]", {})
+    root = session.work_root(local)
+    assert os.path.isdir(root) and session.work_root(local) == root
+    with pytest.raises(RuntimeError):
+        session.work_root(Fake("yarn", {}))
