@@ -59,7 +59,10 @@ def spread(df):
     file stored as one block would otherwise run all per-row work (tokenising,
     parsing) in a single task. The check only plans the scan; it runs no job.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
