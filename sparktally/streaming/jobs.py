@@ -194,7 +194,13 @@ def run_streaming_enrich(
     """Two append-only file-sink queries over the same arriving rows: enriched valid
     rows to ``root/enriched`` and rows missing a key field to ``root/quarantine``.
     The file sink's own commit log makes each append exactly-once across restarts."""
-    emp = read_stream(spark, source, EMPLOYEES, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
+    # Employee text records: comma-separated, no header, no quoting, nothing trimmed.
+    text_options = {"sep": ",", "quote": "", "escape": "", "header": "false",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    emp = read_stream(
+        spark, source, EMPLOYEES, fmt=fmt, max_files_per_trigger=max_files_per_trigger,
+        options=text_options if fmt == "csv" else None,
+    )
     enriched = enrich_with_lookup(emp, lookup)
     for name, df in (("enriched", enriched), ("quarantine", quarantined_employees(emp))):
         q = (

@@ -90,9 +90,10 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def read_stream(
-    spark: SparkSession, source: str, schema: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source)

@@ -159,3 +159,19 @@ def test_watermark_drops_rows_behind_it(spark, scratch):
     jobs.run_streaming_hourly_counts(spark, f"{scratch}/arrivals/*", f"{scratch}/ck2", f"{scratch}/all", max_files_per_trigger=1)
     kept = {r.window_start.strftime("%d %H"): r.n_rows for r in jobs.streaming_hourly_results(spark, f"{scratch}/all").collect()}
     assert kept == {"05 10": 1, "05 11": 1, "05 12": 2, "03 09": 1}
+
+
+def test_streaming_enrich_reads_employee_text(spark, scratch):
+    # Made-up employee records as comma-separated text, one file per arrival.
+    import os
+
+    os.makedirs(f"{scratch}/emp")
+    with open(f"{scratch}/emp/a.csv", "w") as fh:
+        fh.write("1,1980-01-01,Ana,O'Neil,F,2001-01-01,d1\n2,1981-02-02, Bo ,Lind,M,2002-02-02,d9\n")
+    with open(f"{scratch}/emp/b.csv", "w") as fh:
+        fh.write("3,1982-03-03,Cy,Ng,M,2003-03-03\n")
+    lookup = spark.createDataFrame([("d1", "Design")], "dept_no STRING, dept_name STRING")
+    jobs.run_streaming_enrich(spark, f"{scratch}/emp", lookup, f"{scratch}/out", fmt="csv", max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in jobs.streaming_enriched(spark, f"{scratch}/out").collect())
+    assert got == [("1", "d1", "Ana", "F", "Design"), ("2", "d9", " Bo ", "M", "Not Found")]
+    assert [tuple(r.reasons) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [("missing_dept_no",)]
