@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ratings import EXACT, has_rating
 from ..plans.employees import department_lookup, enrich_with_lookup, quarantined_employees
-from ..plans.movies import best_distinct_averages, catalogue, movie_averages
+from ..plans.movies import best_distinct_averages, catalogue
 from ..plans.text import count_words
 from ..operators.relational import broadcast_if_small
 from ..session import run_dir

@@ -2,7 +2,6 @@
 
 import math
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from sparktally.plans import movies, ratings, recommend, text
