@@ -4,62 +4,81 @@ Each task folds its words into at most ``capacity`` counters; when the summary
 overflows it keeps the ``capacity`` largest and subtracts the next count from
 them. A word's estimate then undercounts by at most T/(capacity+1) in total,
 where T is the number of words, and only ``capacity`` rows per task are shuffled.
+Tasks receive one array of words per line as Arrow batches and count them with
+Arrow's own kernels, so no token is handled one at a time in Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "word STRING, cnt BIGINT, total BIGINT"
 
 
-def _reduce(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
-    if len(counts) <= capacity:
-        return counts, 0
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = int(ordered.iloc[capacity])
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0], cut
+def _merge(tables: list[pa.Table]) -> pa.Table:
+    combined = pa.concat_tables(tables).group_by("word").aggregate([("cnt", "sum")])
+    return combined.rename_columns(["word", "cnt"])
+
+
+def _reduce(counts: pa.Table, capacity: int) -> pa.Table:
+    """Keep the ``capacity`` largest counters, each lowered by the next largest count."""
+    if counts.num_rows <= capacity:
+        return counts
+    ordered = counts.sort_by([("cnt", "descending"), ("word", "ascending")])
+    cut = ordered.column("cnt")[capacity].as_py()
+    kept = ordered.slice(0, capacity)
+    lowered = pc.subtract(kept.column("cnt"), pa.scalar(cut, pa.int64()))
+    kept = pa.table({"word": kept.column("word"), "cnt": lowered})
+    return kept.filter(pc.greater(kept.column("cnt"), 0))
 
 
 def _summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = pa.table({"word": pa.array([], pa.string()), "cnt": pa.array([], pa.int64())})
+        pending: list[pa.Table] = []
+        pending_rows = 0
         total = 0
         for batch in batches:
-            words = batch["word"]
+            words = pc.list_flatten(batch.column("words"))
             total += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * capacity:
-                counts, _ = _reduce(counts, capacity)
-        counts, _ = _reduce(counts, capacity)
-        out = pd.DataFrame({"word": counts.index.astype(object), "cnt": counts.values.astype("int64")})
-        out["total"] = 0
-        yield pd.concat(
-            [out, pd.DataFrame({"word": [None], "cnt": [0], "total": [total]})], ignore_index=True
-        )
+            if len(words) == 0:
+                continue
+            vc = pc.value_counts(words)
+            pending.append(pa.table({"word": vc.field("values"), "cnt": pc.cast(vc.field("counts"), pa.int64())}))
+            pending_rows += len(vc)
+            if pending_rows > 4 * capacity:
+                counts = _reduce(_merge([counts, *pending]), capacity)
+                pending, pending_rows = [], 0
+        counts = _reduce(_merge([counts, *pending]), capacity)
+        summary = pa.table({
+            "word": pa.concat_arrays([counts.column("word").combine_chunks(), pa.array([None], pa.string())]),
+            "cnt": pa.concat_arrays([counts.column("cnt").combine_chunks(), pa.array([0], pa.int64())]),
+            "total": pa.array([0] * counts.num_rows + [total], pa.int64()),
+        })
+        yield from summary.to_batches()
 
     return summarise
 
 
 def frequent_items(
-    words: DataFrame, capacity: int = 2000, max_rows: int = 100, min_share: float = 0.001
+    word_lists: Column, lines: DataFrame, capacity: int = 2000, max_rows: int = 100, min_share: float = 0.001
 ) -> DataFrame:
     """Up to ``max_rows`` words with estimated counts ``n_est`` (never above the true count).
 
-    Words whose estimate is below ``min_share`` of all words are left out, so
-    every listed word truly reaches that share. The total number of words
-    travels as one extra row through the take-ordered limit, so the share is
-    applied to at most ``max_rows`` + 1 rows.
+    ``word_lists`` is an array-of-words column of ``lines``. Words whose
+    estimate is below ``min_share`` of all words are left out, so every listed
+    word truly reaches that share. The total number of words travels as one
+    extra row through the take-ordered limit, so the share is applied to at
+    most ``max_rows`` + 1 rows.
     """
-    summaries = words.select("word").mapInPandas(_summaries(capacity), SUMMARY_SCHEMA)
+    summaries = lines.select(word_lists.alias("words")).mapInArrow(_summaries(capacity), SUMMARY_SCHEMA)
     merged = summaries.groupBy("word").agg(F.sum("cnt").alias("n_est"), F.sum("total").alias("t"))
     best = merged.orderBy(F.col("word").isNull().desc(), F.col("n_est").desc(), F.col("word")).limit(max_rows + 1)
     with_total = best.withColumn("_total", F.max("t").over(Window.partitionBy()))

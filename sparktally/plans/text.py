@@ -145,8 +145,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent words from per-task bounded summaries; estimates err by at most 0.05% of all words."""
-    exploded = _doc_lines(spark, data_dir).select(F.explode(words("line")).alias("word"))
-    return frequent_items(exploded, capacity=2000, max_rows=100, min_share=0.001)
+    return frequent_items(words("line"), _doc_lines(spark, data_dir), capacity=2000, max_rows=100, min_share=0.001)
 
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

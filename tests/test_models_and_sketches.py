@@ -150,3 +150,18 @@ def test_similarity_same_with_many_user_chunks(spark, odd):
     got = {(x.movie_id, x.rank): (x.neighbor_id, x.n_common, round(x.similarity, 12)) for x in chunked.collect()}
     want = {(x.movie_id, x.rank): (x.neighbor_id, x.n_common, round(x.similarity, 12)) for x in pruned.collect()}
     assert got == want
+
+
+def test_frequent_items_error_bound_with_small_summaries(spark, sf001):
+    from sparktally.functions.text import words
+    from sparktally.operators.sketches import frequent_items
+
+    lines = read_table(spark, sf001, "doc_lines").repartition(5)
+    capacity = 40
+    got = {r.word: r.n_est for r in frequent_items(words("line"), lines, capacity=capacity, max_rows=60, min_share=0.0).collect()}
+    exact = {r.word: r.n for r in text.word_count(spark, sf001).collect()}
+    total = sum(exact.values())
+    assert got
+    for w, n_est in got.items():
+        assert 0 < n_est <= exact[w]
+        assert exact[w] - n_est <= total / (capacity + 1)
