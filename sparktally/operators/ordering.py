@@ -22,6 +22,19 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def range_sorted(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
+    """Range-partition and sort by (groups, order, row id); add each row's partition ``_pid`` and id ``_mid``."""
+    sort_key = [F.col(g).asc_nulls_first() for g in groups] + _cols(order) + [F.col("_tie")]
+    return (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .drop("_tie")
+    )
+
+
 def positions(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -34,22 +47,17 @@ def positions(
     callers project away columns that differ between such rows first. A row id
     is the last sort key, so even a group of identical rows holding a third of
     the data is split across range partitions. The data is range-partitioned
-    once on (groups, order, row id); per-partition and per-group counts are
-    summed into offsets (a table of at most partitions + groups rows) and
-    joined back within the same query.
+    once on (groups, order, row id) and stored with each row's partition and
+    place in it; per-partition and per-group counts from the stored rows (a
+    table of at most partitions + groups rows) become offsets. Storing the
+    sorted rows once makes the counts and the positions read the very same
+    rows, even when executors are lost and tasks run again.
+
+    The result is not ordered; sort by ``name`` where order matters.
     """
-    order_cols = _cols(order)
-    group_cols = [F.col(g).asc_nulls_first() for g in groups]
-    sort_key = group_cols + order_cols + [F.col("_tie")]
-    ranged = (
-        df.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    stored = materialize(range_sorted(df, order, groups), "ranked")
     part_keys = ["_pid", *groups]
-    summary = ranged.groupBy(*part_keys).agg(
+    summary = stored.groupBy(*part_keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
@@ -61,17 +69,16 @@ def positions(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    if not groups:
+    if groups:
+        offsets, _ = broadcast_if_small(materialize(offsets, "offsets"))
+    else:
         # One row per partition: bounded by the partition count.
         offsets = F.broadcast(offsets)
-    # With groups the offsets stay in this query, so the range shuffle is computed once
-    # and reused by both sides; adaptive execution broadcasts them once their measured
-    # size is known to be small, and shuffles otherwise.
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(part_keys, renamed)]
-    joined = ranged.join(offsets, on=cond).drop(*renamed)
+    joined = stored.join(offsets, on=cond).drop(*renamed)
     return joined.withColumn(
         name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
-    ).drop("_pid", "_mid", "_first", "_offset", "_tie")
+    ).drop("_pid", "_mid", "_first", "_offset")
 
 
 def sort_global(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -220,7 +220,7 @@ def run_word_count_sorted(spark: SparkSession, input_path: str, output_dir: str,
     """Count and sort in one run; ``n<TAB>word`` lines, least frequent first, in part-file order
     (or in one file with ``single_file``)."""
     counts = count_words(spark.read.parquet(input_path))
-    ordered = positions(counts, [F.col("n"), F.col("word")]).sortWithinPartitions("position")
+    ordered = positions(counts, [F.col("n"), F.col("word")]).orderBy("position")
     write_tsv(ordered, ["n", "word"], output_dir, single_file=single_file)
 
 
@@ -234,7 +234,7 @@ def run_sort_word_count(
     )
     valid, bad = parse_tallies(raw)
     bad.write.mode("errorifexists").parquet(quarantine_dir)
-    ordered = sort_tallies(valid).sortWithinPartitions("position")
+    ordered = sort_tallies(valid).orderBy("position")
     write_tsv(ordered, ["n", "word"], output_dir, single_file=single_file)
 
 

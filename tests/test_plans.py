@@ -33,9 +33,9 @@ def test_no_python_and_partial_aggregation(spark, sf001, query):
     assert "partial_" in plan
 
 
-def test_positions_reuse_one_range_shuffle(spark, sf001):
+def test_positions_read_the_stored_range_sort(spark, sf001):
     plan = executed(text.word_count_sorted(spark, sf001))
-    assert "rangepartitioning" in plan and "ReusedExchange" in plan
+    assert "rangepartitioning" not in plan and "FileScan parquet" in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
@@ -61,14 +61,14 @@ def test_merge_strategy_sort_merges(spark, sf001):
 
 def test_positions_split_a_hot_group_of_identical_rows(spark):
     rows = spark.createDataFrame([(1, "w")] * 3000 + [(i, f"x{i}") for i in range(30)], "n INT, word STRING")
-    from sparktally.operators.ordering import positions
+    from sparktally.operators.ordering import positions, range_sorted
 
     # Tiny data would be coalesced into one partition; keep the range partitions visible.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         ranked = positions(rows, ["n", "word"])
         assert sorted(r.position for r in ranked.collect()) == list(range(1, 3031))
-        sizes = ranked.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
+        sizes = range_sorted(rows, ["n", "word"]).groupBy("_pid").count().collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 3000
