@@ -70,7 +70,8 @@ def positions(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     if groups:
-        offsets, _ = broadcast_if_small(materialize(offsets, "offsets"))
+        # Offsets come from stored rows, so the size check and the join see the same table.
+        offsets, _ = broadcast_if_small(offsets)
     else:
         # One row per partition: bounded by the partition count.
         offsets = F.broadcast(offsets)
