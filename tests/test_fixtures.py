@@ -294,3 +294,13 @@ def test_work_root_fallback_only_for_local_sessions():
     assert os.path.isdir(root) and session.work_root(local) == root
     with pytest.raises(RuntimeError):
         session.work_root(Fake("yarn", {}))
+
+
+def test_department_lookup_keeps_the_last_line_across_files(spark, scratch):
+    from sparktally.sources.tables import read_department_text
+
+    os.makedirs(f"{scratch}/dept")
+    write_lines(f"{scratch}/dept/a.txt", ["d1,Design", "d2,Support", "d1,Brand", "d3,"])
+    write_lines(f"{scratch}/dept/b.txt", ["d2,Help Desk", ""])
+    lookup = employees.department_lookup(read_department_text(spark, f"{scratch}/dept"), order="line_key")
+    assert as_dict(lookup, "dept_no", "dept_name") == {"d1": "Brand", "d2": "Help Desk", "d3": None}
