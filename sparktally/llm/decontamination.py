@@ -74,7 +74,11 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[tuple[int, in
 
 
 def inverse_frequencies(encoded: DataFrame) -> np.ndarray:
-    """The weight of every feature from the number of documents that hold it; 0 for padding."""
+    """The weight of every feature from the number of documents that hold it; 0 for padding.
+
+    Words that a twentieth of the documents or more hold weigh nothing: they say
+    which language a passage is in, not what it says.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, n = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
@@ -88,10 +92,10 @@ def inverse_frequencies(encoded: DataFrame) -> np.ndarray:
     sums = encoded.select("words").mapInPandas(run, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     n = np.zeros(FEATURES + 1)
     n[sums["feature"]] = sums["n"]
-    return np.append(np.log((n[-1] + 1) / (n[:-1] + 1)), 0).astype(np.float32)
+    return np.append(np.maximum(0, np.log((n[-1] + 1) / (n[:-1] + 1) / 20)), 0).astype(np.float32)
 
 
-def latent_space(encoded: DataFrame, idf: np.ndarray, rank: int = 64, seed: int = 1) -> np.ndarray:
+def latent_space(encoded: DataFrame, idf: np.ndarray, rank: int = 96, seed: int = 1) -> np.ndarray:
     """(features + 1) x rank: maps words to whitened coordinates along the passages' leading singular vectors.
 
     With A the matrix of all passages' unit TF-IDF rows and R a random one, each
@@ -112,7 +116,8 @@ def latent_space(encoded: DataFrame, idf: np.ndarray, rank: int = 64, seed: int
                 order = np.argsort(flat, kind="stable")
                 words = flat[order]
                 first = np.flatnonzero(np.diff(words, prepend=-1 if not len(words) else int(words[0]) - 1))
-                total[words[first]] += np.add.reduceat(rows[order // PASSAGE], first, axis=0)
+                sums = np.cumsum(rows[order // PASSAGE], axis=0, dtype=np.float64)[np.append(first[1:], len(words)) - 1]
+                total[words[first]] += np.diff(sums, axis=0, prepend=0)
         total *= idf[:, None]
         yield pd.DataFrame(total[:-1], columns=columns).assign(feature=np.arange(FEATURES))
 
@@ -146,6 +151,8 @@ def _unit(x: np.ndarray) -> np.ndarray:
 def search(encoded: DataFrame, items: list[tuple[int, np.ndarray]], space: np.ndarray, cosine: float, same: float, reworded: float, answer_words: int, key: str) -> DataFrame:
     """(key, item_id, overlap, cosine) of the documents that hold one of ``items``."""
     targets = _unit(np.array([space[w % FEATURES].sum(axis=0) for _, w in items], np.float32))
+    # Part of a window that is longer than its item says something else.
+    least = np.array([cosine * min(1.0, len(w) / (BLOCK * WINDOW)) ** 0.5 for _, w in items], np.float32)
     known = [(set(w.tolist()), w[-answer_words:].tobytes()) for _, w in items]
 
     def verify(words: np.ndarray, at: int, item: int) -> float:
@@ -171,7 +178,7 @@ def search(encoded: DataFrame, items: list[tuple[int, np.ndarray]], space: np.nd
                     windows[:-i] += blocks[i:]
                 close = _unit(windows) @ targets.T
                 places = np.array([s for _, _, s in starts])
-                for w, item in zip(*np.nonzero(close >= cosine)):
+                for w, item in zip(*np.nonzero(close >= least)):
                     i, at, begin = starts[np.searchsorted(places, w * BLOCK, side="right") - 1]
                     share = verify(np.frombuffer(texts[i], np.uint16), at + int(w) * BLOCK - begin, item)
                     if share and share > best.get((i, item), (0, 0))[0]:
@@ -183,7 +190,7 @@ def search(encoded: DataFrame, items: list[tuple[int, np.ndarray]], space: np.nd
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.42, same: float = 0.8, reworded: float = 0.6, answer_words: int = 5,
+    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, same: float = 0.8, reworded: float = 0.6, answer_words: int = 5,
     least_words: int = 8, items_at_once: int = 5000, key: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """(key, item_id, overlap, cosine): one row for each benchmark item that a document holds.
