@@ -1,18 +1,19 @@
 """Command line: ``python -m sparktally <job> <args...>`` runs one batch job on a Spark session.
 
 Jobs and their arguments:
-    word-count             <doc_lines table> <output folder>
-    word-count-counters    <doc_lines table> <output folder>
+    word-count             <doc_lines table, or text files> <output folder> [parquet|text]
+    word-count-counters    <doc_lines table, or text files> <output folder> [parquet|text]
     word-count-sorted      <doc_lines table> <output folder>
     sort-word-count        <word<TAB>count text> <output folder> <quarantine folder>
     merge-tallies          <tally_lines table> <output folder> <quarantine folder>
-    enrich-by-lookup       <employees text> <output folder> [<departments text>]
-    enrich-deduplicated    <employees text> <departments text> <output folder>
+    enrich-by-lookup       <employees text> <output folder> <quarantine folder> [<departments text>]
+    enrich-deduplicated    <employees text> <departments text> <output folder> <quarantine folder>
     enrich-by-merge        <employees text> <departments text> <output folder>
     validate-employees     <employees table> <departments table> <output folder>
     parse-movies           <movie_lines table> <output folder>
     average-rating         <movie_lines table> <ratings table> <output table>
     top-rated              <movie_lines table> <ratings table> <staging folder> <output folder>
+    top-rated-csv          <movies CSV> <ratings CSV> <staging folder> <output folder>
     export-averages        <movie_lines table> <ratings table> <output folder>
     validate-ratings       <ratings table> <movie_lines table> <output folder>
     rating-model           <ratings table> <output table>
@@ -45,6 +46,7 @@ JOBS = {
     "parse-movies": movies.run_parse_movies,
     "average-rating": movies.run_average_rating_per_movie,
     "top-rated": movies.run_top_rated,
+    "top-rated-csv": movies.run_top_rated_from_csv,
     "export-averages": movies.run_export_movie_averages,
     "validate-ratings": movies.run_validate_ratings,
     "rating-model": recommend.run_rating_prediction,

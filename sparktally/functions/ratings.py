@@ -37,10 +37,14 @@ def exact_sum(rating: Column | str = "rating") -> Column:
 
 
 def mean_of(total: Column | str, count: Column | str, empty: float | None = None) -> Column:
-    """Exact decimal total over a count, rounded once to a double; ``empty`` when count is 0."""
+    """Exact decimal total over a count, rounded once to a double; ``empty`` when count is 0.
+
+    The quotient keeps 24 fractional digits until it becomes a double. Totals of
+    10^14 and counts of 10^13 or more fail the cast.
+    """
     t = F.col(total) if isinstance(total, str) else total
     n = F.col(count) if isinstance(count, str) else count
-    value = t.cast("double") / n.cast("double")
+    value = (t.cast("decimal(24,10)") / F.nullif(n.cast("decimal(13,0)"), F.lit(0))).cast("double")
     return F.when(n > 0, value).otherwise(F.lit(empty).cast("double"))
 
 

@@ -281,31 +281,28 @@ def tagged_record_union(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- entry points ----------------------------------------------------------------------
 
 def run_enrich_by_lookup(
-    spark: SparkSession, employees_path: str, output_dir: str, lookup_path: str | None = None,
-    quarantine_dir: str | None = None,
+    spark: SparkSession, employees_path: str, output_dir: str, quarantine_dir: str, lookup_path: str | None = None,
 ) -> None:
     """Enrich employee text records with names from the department lookup file.
 
     The lookup location comes from the argument or the ``sparktally.lookup.departments``
     setting. Output lines are ``emp_no<TAB>first_name<TAB>gender<TAB>dept_name``;
-    the job fails if ``output_dir`` exists.
+    rows that miss a key field go to ``quarantine_dir`` with their reasons. The job
+    fails if either folder exists.
     """
     lookup_path = lookup_path or spark.conf.get(LOOKUP_CONF)
     emp = read_employee_text(spark, employees_path)
     lookup = department_lookup(read_department_text(spark, lookup_path), order="line_key")
-    if quarantine_dir:
-        quarantined_employees(emp).write.mode("errorifexists").parquet(quarantine_dir)
+    quarantined_employees(emp).write.mode("errorifexists").parquet(quarantine_dir)
     write_tsv(enrich_with_lookup(emp, lookup), TSV_FIELDS, output_dir)
 
 
 def run_enrich_deduplicated(
-    spark: SparkSession, employees_path: str, departments_path: str, output_dir: str,
-    quarantine_dir: str | None = None,
+    spark: SparkSession, employees_path: str, departments_path: str, output_dir: str, quarantine_dir: str,
 ) -> None:
     emp = read_employee_text(spark, employees_path)
     dept = read_department_text(spark, departments_path)
-    if quarantine_dir:
-        quarantined_employees(emp).write.mode("errorifexists").parquet(quarantine_dir)
+    quarantined_employees(emp).write.mode("errorifexists").parquet(quarantine_dir)
     write_tsv(enrich_unique(emp, dept), TSV_FIELDS, output_dir)
 
 

@@ -19,7 +19,7 @@ from ..operators.ordering import top_k, top_k_distinct, top_k_per_group
 from ..operators.relational import broadcast_if_small
 from ..session import run_dir
 from ..sources.sinks import write_lines, write_tsv
-from ..sources.tables import read_table
+from ..sources.tables import read_ratings_csv, read_table, read_text_lines
 from ..sources.versioned import staged
 
 HEADER_ID = "movieId"
@@ -297,8 +297,20 @@ def run_top_rated(
     ``title<TAB>avg_rating`` lines are written highest first; the job fails if
     ``output_dir`` exists.
     """
-    movies = catalogue(spark.read.parquet(movie_lines_path))
-    averages = staged(spark, movie_averages(movies, spark.read.parquet(ratings_path)), staging)
+    return _rank_staged(spark, spark.read.parquet(movie_lines_path), spark.read.parquet(ratings_path), staging, output_dir, k)
+
+
+def run_top_rated_from_csv(
+    spark: SparkSession, movies_csv: str, ratings_csv: str, staging: str, output_dir: str, k: int = 30
+) -> DataFrame:
+    """As :func:`run_top_rated`, from CSV files ``movieId,title,genres`` and ``userId,movieId,rating,timestamp``."""
+    return _rank_staged(spark, read_text_lines(spark, movies_csv), read_ratings_csv(spark, ratings_csv), staging, output_dir, k)
+
+
+def _rank_staged(
+    spark: SparkSession, movie_lines: DataFrame, ratings: DataFrame, staging: str, output_dir: str, k: int
+) -> DataFrame:
+    averages = staged(spark, movie_averages(catalogue(movie_lines), ratings), staging)
     board = best_distinct_averages(averages, k)
     write_tsv(board.coalesce(1).sortWithinPartitions("rank"), ["title", double_text("avg_rating")], output_dir)
     return board
@@ -353,7 +365,7 @@ _TOTALS_SQL = (
 AVERAGE_RATING_PER_MOVIE_SQL = f"""
 WITH cat AS ({PARSE_MOVIES_SQL}), t AS ({_TOTALS_SQL})
 SELECT movie_id, title, coalesce(n, 0)::BIGINT AS n_ratings,
-       CASE WHEN n > 0 THEN s::DOUBLE / n ELSE 0.0 END AS avg_rating
+       CASE WHEN n > 0 THEN (100 * s)::DOUBLE / (100 * n) ELSE 0.0 END AS avg_rating
 FROM cat LEFT JOIN t USING (movie_id)
 """
 
@@ -380,7 +392,7 @@ WITH cat AS ({PARSE_MOVIES_SQL}),
      t AS (SELECT movie_id, count(*) AS n, count(DISTINCT user_id) AS u, min(rating) AS lo, max(rating) AS hi,
                   sum(rating::DECIMAL(38,10)) AS s FROM ratings WHERE {_RATED_SQL} GROUP BY movie_id)
 SELECT movie_id, title, coalesce(n, 0)::BIGINT AS n_ratings, coalesce(u, 0)::BIGINT AS n_users,
-       lo AS min_rating, hi AS max_rating, CASE WHEN n > 0 THEN s::DOUBLE / n END AS avg_rating
+       lo AS min_rating, hi AS max_rating, CASE WHEN n > 0 THEN (100 * s)::DOUBLE / (100 * n) END AS avg_rating
 FROM cat LEFT JOIN t USING (movie_id)
 """
 
@@ -392,7 +404,7 @@ _GENRES_SQL = (
 GENRE_RATING_SUMMARY_SQL = f"""
 WITH g AS ({_GENRES_SQL}), t AS ({_TOTALS_SQL})
 SELECT genre, count(*)::BIGINT AS n_movies, coalesce(sum(n), 0)::BIGINT AS n_ratings,
-       CASE WHEN sum(n) > 0 THEN sum(s)::DOUBLE / sum(n) END AS avg_rating
+       CASE WHEN sum(n) > 0 THEN (100 * sum(s))::DOUBLE / (100 * sum(n)) END AS avg_rating
 FROM g LEFT JOIN t USING (movie_id) GROUP BY genre
 """
 
@@ -411,7 +423,7 @@ WITH cat AS (SELECT *, CASE WHEN regexp_matches(title, ' \\(([0-9]{{4}})\\)$')
              FROM ({PARSE_MOVIES_SQL})),
      t AS ({_TOTALS_SQL})
 SELECT release_year, count(*)::BIGINT AS n_movies, coalesce(sum(n), 0)::BIGINT AS n_ratings,
-       CASE WHEN sum(n) > 0 THEN sum(s)::DOUBLE / sum(n) END AS avg_rating
+       CASE WHEN sum(n) > 0 THEN (100 * sum(s))::DOUBLE / (100 * sum(n)) END AS avg_rating
 FROM cat LEFT JOIN t USING (movie_id) GROUP BY release_year
 """
 
@@ -452,6 +464,6 @@ CURRENT_AVERAGE_RATING_PER_MOVIE_SQL = f"""
 WITH cat AS ({PARSE_MOVIES_SQL}),
      t AS (SELECT movie_id, count(*) AS n, sum(rating::DECIMAL(38,10)) AS s
            FROM ({LATEST_RATING_PER_USER_MOVIE_SQL}) GROUP BY movie_id)
-SELECT movie_id, title, coalesce(n, 0)::BIGINT AS n_users, CASE WHEN n > 0 THEN s::DOUBLE / n ELSE 0.0 END AS avg_rating
+SELECT movie_id, title, coalesce(n, 0)::BIGINT AS n_users, CASE WHEN n > 0 THEN (100 * s)::DOUBLE / (100 * n) ELSE 0.0 END AS avg_rating
 FROM cat LEFT JOIN t USING (movie_id)
 """

@@ -17,7 +17,7 @@ from ..operators.ordering import positions, top_k
 from ..operators.sketches import frequent_items
 from ..session import spread
 from ..sources.sinks import write_tsv
-from ..sources.tables import read_table
+from ..sources.tables import read_table, read_text_lines
 
 
 def _doc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,19 +193,28 @@ def sort_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- entry points ----------------------------------------------------------------------
 
-def run_word_count(spark: SparkSession, input_path: str, output_dir: str) -> None:
-    """Write ``word<TAB>n`` lines for the doc-lines table at ``input_path``; fails if the folder exists."""
-    counts = count_words(spark.read.parquet(input_path))
+def _input_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """Lines of a doc-lines table (``source`` parquet) or of a plain-text file or folder (text)."""
+    if source not in ("parquet", "text"):
+        raise ValueError(f"lines are read from parquet or text, not {source!r}")
+    return spark.read.parquet(path) if source == "parquet" else read_text_lines(spark, path)
+
+
+def run_word_count(spark: SparkSession, input_path: str, output_dir: str, source: str = "parquet") -> None:
+    """Write ``word<TAB>n`` lines for the lines at ``input_path``; fails if the folder exists."""
+    counts = count_words(_input_lines(spark, input_path, source))
     write_tsv(counts, ["word", "n"], output_dir)
 
 
-def run_word_count_with_counters(spark: SparkSession, input_path: str, output_dir: str) -> dict[str, int]:
+def run_word_count_with_counters(
+    spark: SparkSession, input_path: str, output_dir: str, source: str = "parquet"
+) -> dict[str, int]:
     """Write ``word<TAB>n`` lines and return the with_special / without_special counters of the run.
 
     The counters are observed on the aggregated rows while they are written,
     so they cost no extra pass over the input.
     """
-    counts = count_words(spark.read.parquet(input_path)).withColumn("special", is_special("word"))
+    counts = count_words(_input_lines(spark, input_path, source)).withColumn("special", is_special("word"))
     obs = Observation("token_classes")
     observed = counts.observe(
         obs,

@@ -24,7 +24,8 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = qualified(spark, folder) + "/"
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    path = F.col("_metadata.file_path")
+    # File metadata gives paths percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.when(path.startswith(base), F.substr(path, F.lit(len(base) + 1))).otherwise(path)
     return lines.select(relative.alias("file_path"), F.col("value").alias("line"))
 

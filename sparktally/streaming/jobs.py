@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ratings import EXACT, has_rating
+from ..functions.ratings import EXACT, has_rating, mean_of
 from ..plans.employees import department_lookup, enrich_with_lookup, quarantined_employees
 from ..plans.movies import best_distinct_averages, catalogue
 from ..plans.text import count_words
@@ -165,8 +165,7 @@ def run_streaming_top_rated(
         )
         averages = movies.join(as_ratings, "movie_id", "left").select(
             "movie_id", "title",
-            F.when(F.col("n_ratings") > 0, F.col("sum_exact").cast("double") / F.col("n_ratings"))
-            .otherwise(F.lit(0.0)).alias("avg_rating"),
+            mean_of("sum_exact", "n_ratings", 0.0).alias("avg_rating"),
         )
         board_writer(output)(best_distinct_averages(averages, k), batch_id)
 

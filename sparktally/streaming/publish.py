@@ -63,13 +63,16 @@ def changelog_writer(
 
 
 def latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of the newest published batch (for results republished whole, like a board)."""
+    """All rows of the newest published batch (for results republished whole, like a board).
+
+    A batch that a restart published again adds equal rows, which count once.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema).drop("batch_id")
     log = spark.read.parquet(path)
     newest = log.agg(F.max("batch_id").alias("_newest")).first()["_newest"]
     # Partition pruning reads only the newest batch's folder.
-    return log.where(F.col("batch_id") == newest).drop("batch_id")
+    return log.where(F.col("batch_id") == newest).drop("batch_id").distinct()
 
 
 def board_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -63,9 +63,9 @@ def test_movie_and_validation_jobs_write_their_outputs(spark, odd, scratch):
 def test_text_readers(spark, scratch):
     # Made-up ratings in the comma-separated text format, with a repeated header.
     with open(f"{scratch}/r.csv", "w") as fh:
-        fh.write("userId,movieId,rating,timestamp\n1,1,4.0,964982703\nuserId,movieId,rating,timestamp\n8,2,x,839463806\n")
+        fh.write("userId,movieId,rating,timestamp\n51,7,2.5,1500000000\nuserId,movieId,rating,timestamp\n52,9,many,1500000060\n")
     rows = read_ratings_csv(spark, f"{scratch}/r.csv").orderBy("user_id").collect()
-    assert [(r.user_id, r.movie_id, r.rating) for r in rows] == [(1, 1, 4.0), (8, 2, None)]
+    assert [(r.user_id, r.movie_id, r.rating) for r in rows] == [(51, 7, 2.5), (52, 9, None)]
     assert rows[0].rated_at is not None and rows[0].loaded_at is not None
     lines = read_text_lines(spark, f"{scratch}/r.csv").collect()
     assert len(lines) == 4 and len({r.line_id for r in lines}) == 4

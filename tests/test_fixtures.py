@@ -1,5 +1,4 @@
-"""Small hand-built cases: the word-count and movie cases the original jobs were tested with,
-plus edge cases of tokens, tallies, joins, ratings and text output.
+"""Small hand-built cases of tokens, word counts, tallies, joins, ratings and text output.
 
 All rows here are made up for the tests.
 """
@@ -29,13 +28,13 @@ def as_dict(df, k, v):
 # ---- tokens and word counts ------------------------------------------------------------
 
 def test_tokens_in_order(spark):
-    got = text.token_positions(lines_df(spark, "dog dog cat cat owl cat")).orderBy("position")
-    assert [r.token for r in got.collect()] == ["dog", "dog", "cat", "cat", "owl", "cat"]
+    got = text.token_positions(lines_df(spark, "rain on tin and rain on slate")).orderBy("position")
+    assert [r.token for r in got.collect()] == ["rain", "on", "tin", "and", "rain", "on", "slate"]
 
 
-def test_word_count_of_the_classic_line(spark):
-    assert as_dict(text.count_words(lines_df(spark, "dog dog cat cat owl cat")), "word", "n") == {
-        "cat": 3, "dog": 2, "owl": 1,
+def test_repeated_words_add_up(spark):
+    assert as_dict(text.count_words(lines_df(spark, "rain on tin and rain", "rain on")), "word", "n") == {
+        "rain": 3, "on": 2, "tin": 1, "and": 1,
     }
 
 
@@ -50,9 +49,9 @@ def test_only_five_separators_split_tokens(spark):
 
 
 def test_token_classes(spark):
-    row = text.token_class_totals(lines_df(spark, "dog dog cat")).first()
+    row = text.token_class_totals(lines_df(spark, "seven tall ships")).first()
     assert (row.n_tokens, row.with_special, row.without_special) == (3, 0, 3)
-    row = text.token_class_totals(lines_df(spark, "'hello' 'world spark tally !!'")).first()
+    row = text.token_class_totals(lines_df(spark, "(left right) up down --")).first()
     assert (row.with_special, row.without_special) == (3, 2)
 
 
@@ -64,11 +63,11 @@ def test_special_flag(spark):
 
 def test_counters_reported_with_the_run(spark, scratch):
     src = f"{scratch}/lines"
-    lines_df(spark, "dog dog cat!").write.parquet(src)
+    lines_df(spark, "north north east;").write.parquet(src)
     counters = text.run_word_count_with_counters(spark, src, f"{scratch}/out")
     assert counters == {"with_special": 1, "without_special": 2}
     written = sorted(r.value for r in spark.read.text(f"{scratch}/out").collect())
-    assert written == ["cat!\t1", "dog\t2"]
+    assert written == ["east;\t1", "north\t2"]
     with pytest.raises(Exception):
         text.run_word_count_with_counters(spark, src, f"{scratch}/out")
 
@@ -152,8 +151,8 @@ def read_rows(spark, folder):
 def test_three_enrichments(spark, scratch, extra_dept):
     write_lines(f"{scratch}/emp.csv", EMP_LINES)
     write_lines(f"{scratch}/dept.txt", DEPT_LINES + (["d1,Brand"] if extra_dept else []))
-    employees.run_enrich_by_lookup(spark, f"{scratch}/emp.csv", f"{scratch}/q4", f"{scratch}/dept.txt")
-    employees.run_enrich_deduplicated(spark, f"{scratch}/emp.csv", f"{scratch}/dept.txt", f"{scratch}/q5")
+    employees.run_enrich_by_lookup(spark, f"{scratch}/emp.csv", f"{scratch}/q4", f"{scratch}/bad4", f"{scratch}/dept.txt")
+    employees.run_enrich_deduplicated(spark, f"{scratch}/emp.csv", f"{scratch}/dept.txt", f"{scratch}/q5", f"{scratch}/bad5")
     employees.run_enrich_by_merge(spark, f"{scratch}/emp.csv", f"{scratch}/dept.txt", f"{scratch}/q6")
     d1 = "Brand" if extra_dept else "Design"
     assert read_rows(spark, f"{scratch}/q4") == sorted([
@@ -172,7 +171,7 @@ def test_missing_key_fields_are_quarantined(spark, scratch):
     write_lines(f"{scratch}/emp.csv", EMP_LINES + ["3,1990-01-01,Cy,Ng,M,2010-01-01", ",1990-01-01,Di,Ng,F,2010-01-01,d1"])
     write_lines(f"{scratch}/dept.txt", DEPT_LINES)
     employees.run_enrich_by_lookup(
-        spark, f"{scratch}/emp.csv", f"{scratch}/out", f"{scratch}/dept.txt", quarantine_dir=f"{scratch}/bad"
+        spark, f"{scratch}/emp.csv", f"{scratch}/out", f"{scratch}/bad", f"{scratch}/dept.txt"
     )
     bad = spark.read.parquet(f"{scratch}/bad").collect()
     assert sorted(tuple(r.reasons) for r in bad) == [("missing_dept_no",), ("missing_emp_no",)]
@@ -195,15 +194,14 @@ def ratings_df(spark, pairs):
     return rows.withColumn("rated_at", ts).withColumn("loaded_at", ts)
 
 
-def test_original_movie_case(spark):
+def test_two_movies_rank_by_their_means(spark):
     cat = movies.catalogue(movie_df(
-        spark, "movieId,title,genres", "1,Toy Story (1995),Adventure|Animation|Children|Comedy|Fantasy",
-        "2,Jumanji (1995),Adventure|Children|Fantasy",
+        spark, "movieId,title,genres", "31,Harbour Lights (1962),Drama", "32,The Ninth Kite (1988),Comedy|Mystery",
     ))
-    avg = movies.movie_averages(cat, ratings_df(spark, [(1, 4.0), (1, 4.5), (2, 4.0), (2, 3.0)]))
-    assert as_dict(avg, "title", "avg_rating") == {"Toy Story (1995)": 4.25, "Jumanji (1995)": 3.5}
+    avg = movies.movie_averages(cat, ratings_df(spark, [(31, 5.0), (31, 2.5), (32, 1.0), (32, 2.5), (32, 4.0)]))
+    assert as_dict(avg, "title", "avg_rating") == {"Harbour Lights (1962)": 3.75, "The Ninth Kite (1988)": 2.5}
     board = movies.best_distinct_averages(avg).orderBy("rank")
-    assert [r.title for r in board.collect()] == ["Toy Story (1995)", "Jumanji (1995)"]
+    assert [r.title for r in board.collect()] == ["Harbour Lights (1962)", "The Ninth Kite (1988)"]
 
 
 CATALOGUE = [
