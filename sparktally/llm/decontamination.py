@@ -76,8 +76,8 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[tuple[int, in
 def inverse_frequencies(encoded: DataFrame) -> np.ndarray:
     """The weight of every feature from the number of documents that hold it; 0 for padding.
 
-    Words that a twentieth of the documents or more hold weigh nothing: they say
-    which language a passage is in, not what it says.
+    Words that a twentieth of the documents or more hold weigh next to nothing:
+    they say which language a passage is in, not what it says.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, n = np.zeros(FEATURES, np.int64), 0
@@ -92,7 +92,7 @@ def inverse_frequencies(encoded: DataFrame) -> np.ndarray:
     sums = encoded.select("words").mapInPandas(run, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     n = np.zeros(FEATURES + 1)
     n[sums["feature"]] = sums["n"]
-    return np.append(np.maximum(0, np.log((n[-1] + 1) / (n[:-1] + 1) / 20)), 0).astype(np.float32)
+    return np.append(np.maximum(0.1, np.log((n[-1] + 1) / (n[:-1] + 1) / 20)), 0).astype(np.float32)
 
 
 def latent_space(encoded: DataFrame, idf: np.ndarray, rank: int = 96, seed: int = 1) -> np.ndarray:
