@@ -116,8 +116,9 @@ def latent_space(encoded: DataFrame, idf: np.ndarray, rank: int = 96, seed: int
                 order = np.argsort(flat, kind="stable")
                 words = flat[order]
                 first = np.flatnonzero(np.diff(words, prepend=-1 if not len(words) else int(words[0]) - 1))
-                sums = np.cumsum(rows[order // PASSAGE], axis=0, dtype=np.float64)[np.append(first[1:], len(words)) - 1]
-                total[words[first]] += np.diff(sums, axis=0, prepend=0)
+                # Summed along rows of memory; along columns it takes ten times as long.
+                spread = np.take(np.ascontiguousarray(rows.T), order // PASSAGE, axis=1)
+                total[words[first]] += np.add.reduceat(spread, first, axis=1).T
         total *= idf[:, None]
         yield pd.DataFrame(total[:-1], columns=columns).assign(feature=np.arange(FEATURES))
 

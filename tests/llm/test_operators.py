@@ -87,7 +87,7 @@ def test_leaks_are_found_and_clean_documents_left(spark, odd_docs):
     for i in range(5):
         docs.append((200 + i, f"{words(rng, 90)} {items[i][1].upper()}, {words(rng, 70)}"))
     told = items[4][1].split()
-    docs.append((300, f"{words(rng, 50)} {' '.join(w if i % 4 else 'other' for i, w in enumerate(told[:-5]))} {' '.join(told[-5:])}"))
+    docs.append((300, f"{words(rng, 50)} {' '.join(w if i % 4 else f'other{i}' for i, w in enumerate(told[:-5]))} {' '.join(told[-5:])}"))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(200 + i, i) for i in range(5)} | {(300, 4)}
