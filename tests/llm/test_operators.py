@@ -82,12 +82,13 @@ def test_long_chains_are_one_component(spark):
 
 def test_leaks_are_found_and_clean_documents_left(spark, odd_docs):
     rng = random.Random(3)
-    items = [(i, words(rng, 18 + 8 * i)) for i in range(5)] + [(8, None), (9, "too short")]
-    docs = [(i, words(rng, 300)) for i in range(120)]
+    text = lambda n: words(rng, n, 40_000)  # most words of real text are rare, too
+    items = [(i, text(18 + 8 * i)) for i in range(5)] + [(8, None), (9, "too short")]
+    docs = [(i, text(300)) for i in range(120)]
     for i in range(5):
-        docs.append((200 + i, f"{words(rng, 90)} {items[i][1].upper()}, {words(rng, 70)}"))
+        docs.append((200 + i, f"{text(90)} {items[i][1].upper()}, {text(70)}"))
     told = items[4][1].split()
-    docs.append((300, f"{words(rng, 50)} {' '.join(w if i % 4 else f'other{i}' for i, w in enumerate(told[:-5]))} {' '.join(told[-5:])}"))
+    docs.append((300, f"{text(50)} {' '.join(w if i % 4 else f'other{i}' for i, w in enumerate(told[:-5]))} {' '.join(told[-5:])}"))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(200 + i, i) for i in range(5)} | {(300, 4)}
