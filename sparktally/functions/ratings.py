@@ -56,10 +56,6 @@ def utc_month(ts: str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def utc_hour_start(ts: str) -> Column:
-    return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / 3_600_000_000) * 3_600_000_000)
-
-
 # Microsecond timestamps are shifted by this much to make them non-negative; it
 # covers about 1,141 years either side of 1970.
 _TIME_OFFSET = 2**55

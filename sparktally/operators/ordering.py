@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .relational import broadcast_if_small
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -69,10 +68,7 @@ def positions(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    if groups:
-        # Offsets come from stored rows, so the size check and the join see the same table.
-        offsets, _ = broadcast_if_small(offsets)
-    else:
+    if not groups:
         # One row per partition: bounded by the partition count.
         offsets = F.broadcast(offsets)
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(part_keys, renamed)]
@@ -82,16 +78,6 @@ def positions(
     ).drop("_pid", "_mid", "_first", "_offset")
 
 
-def sort_global(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Total order through a range-partitioned parallel sort (no single-task reducer)."""
-    return df.orderBy(*_cols(order))
-
-
-def sort_within_groups(df: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
-    """Secondary sort: rows of a group land in one partition, ordered by (group, order)."""
-    return df.repartition(group).sortWithinPartitions(F.col(group), *_cols(order))
-
-
 def top_k(
     df: DataFrame, k: int, order: Sequence[Column | str], rank: str = "rank"
 ) -> DataFrame:
@@ -145,30 +131,14 @@ def attach_group_head(
     """Pair every row but the first of each group with the first row's ``head_cols``.
 
     The head is found with a partial ``min`` aggregation (no window over a hot
-    group). Rows equal to the head in every order column are identical in the
-    output, so one of them is dropped by count rather than by identity.
+    group). Rows are stored with an id first, so that exactly one row is left
+    out where several equal the head, also when tasks run again.
     """
-    key = nulls_last_key(order)
     cols = list(dict.fromkeys([group, *keep, *order, *head_cols]))
-    keyed = df.select(*cols, key.alias("_key"))
-    heads = keyed.groupBy(group).agg(F.min("_key").alias("_head_key"))
-    heads = heads.select(
-        group,
-        "_head_key",
-        *[F.col("_head_key")[c].alias(f"head_{c}") for c in head_cols],
-    )
-    heads, _ = broadcast_if_small(materialize(heads, "group_heads"))
-    joined = keyed.join(heads, group)
-    is_head = F.col("_key") == F.col("_head_key")
-    out_cols = [group, *keep, *[f"head_{c}" for c in head_cols]]
-    rest = joined.where(~is_head).select(*out_cols)
-    # Copies of the head: all but one of them are ordinary later rows.
-    copies = (
-        joined.where(is_head)
-        .groupBy(*out_cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int"))))
-        .select(*out_cols)
+    rows = materialize(df.select(*cols, F.monotonically_increasing_id().alias("_id")), "group_rows")
+    first = F.min(F.struct(nulls_last_key(order).alias("key"), "_id", F.struct(*head_cols).alias("cols")))
+    heads = rows.groupBy(group).agg(first.alias("_head")).select(
+        group, F.col("_head._id").alias("_head_id"), *[F.col(f"_head.cols.{c}").alias(f"head_{c}") for c in head_cols]
     )
-    return rest.unionByName(copies)
+    later = rows.join(heads, group).where(F.col("_id") != F.col("_head_id"))
+    return later.select(group, *keep, *[f"head_{c}" for c in head_cols])

@@ -7,25 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it is proven to hold at most this many rows; the
-# session setting below overrides the bound.
-BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_CONF = "sparktally.broadcast.maxRows"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Hint a broadcast only after checking the row count.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    table; beyond the bound the side is left to a shuffle join (AQE may still
-    convert it at run time from measured sizes).
-    """
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(BROADCAST_CONF, str(BROADCAST_MAX_ROWS)))
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df) if small else df), small
-
-
 def keep_last_by_key(df: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value (later overrides earlier)."""
     others = [c for c in df.columns if c not in key]

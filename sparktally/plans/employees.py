@@ -1,7 +1,7 @@
 """Employee enrichment with department names, and checks of employee records.
 
 Department codes match only as exact text. The department side is a lookup
-file: small, so it is broadcast once its size is checked, while employee rows
+file: Spark broadcasts it while it is small, and employee rows
 stream through. A department holding a third of all employees therefore never
 concentrates in one task; where a shuffle is unavoidable, aggregation happens
 in two levels so hot keys are combined inside tasks first.
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..operators.ordering import attach_group_head, positions
 from ..operators.relational import (
-    broadcast_if_small,
     count_distinct_by,
     greatest_by_key,
     keep_last_by_key,
@@ -64,15 +63,12 @@ def department_lookup(departments: DataFrame, order: str = "line_no") -> DataFra
 
 
 def department_codes(departments: DataFrame) -> DataFrame:
-    codes = departments.select("dept_no").where(F.col("dept_no").isNotNull()).distinct()
-    codes, _ = broadcast_if_small(codes)
-    return codes
+    return departments.select("dept_no").where(F.col("dept_no").isNotNull()).distinct()
 
 
 def enrich_with_lookup(emp: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per valid employee row; 'Not Found' for unknown codes, '' for a NULL name."""
     marked = lookup.withColumn("_known", F.lit(True))
-    marked, _ = broadcast_if_small(marked)
     joined = valid_employees(emp).join(marked, "dept_no", "left")
     name = F.when(F.col("_known").isNull(), F.lit(NOT_FOUND)).otherwise(
         F.coalesce(F.col("dept_name"), F.lit(""))
@@ -88,7 +84,6 @@ def enrich_unique(emp: DataFrame, departments: DataFrame) -> DataFrame:
         ["first_name", "gender"],
     )
     names = departments.groupBy("dept_no").agg(F.max("dept_name").alias("dept_name"))
-    names, _ = broadcast_if_small(names)
     joined = pairs.join(names, "dept_no", "left")
     return joined.select(
         "emp_no", "dept_no", "first_name", "gender", F.coalesce("dept_name", F.lit("")).alias("dept_name")
@@ -98,16 +93,12 @@ def enrich_unique(emp: DataFrame, departments: DataFrame) -> DataFrame:
 def enrich_pairs(emp: DataFrame, departments: DataFrame, strategy: str = "auto") -> DataFrame:
     """Inner equi-join: every valid employee row with every department row of its code.
 
-    ``strategy="auto"`` broadcasts a checked-small department side and uses a
-    sort-merge join otherwise; ``"merge"`` always sort-merges (both sides
-    shuffled and sorted by code), where adaptive execution splits the
-    partition of a hot department.
+    ``strategy="auto"`` leaves the join to Spark, which broadcasts a small department
+    side; ``"merge"`` always sort-merges (both sides shuffled and sorted by code), where
+    adaptive execution splits the partition of a hot department.
     """
     dept = departments.select("dept_no", "dept_name")
-    small = False
-    if strategy == "auto":
-        dept, small = broadcast_if_small(dept)
-    if not small:
+    if strategy == "merge":
         dept = dept.hint("merge")
     joined = valid_employees(emp).join(dept, "dept_no", "inner")
     return joined.select(

@@ -14,16 +14,17 @@ number of keys (words, movies, user-movie pairs) times that small factor.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ratings import EXACT, has_rating, latest_per_user_movie, usable_rating, utc_date
-from ..session import run_dir
+from ..functions.text import words
+from ..session import materialize, run_dir
 from ..sources.tables import read_table
 from ..sources.versioned import Append, VersionedTable
-from .text import count_words
 
 WORD_STATE = "word STRING, n BIGINT"
 FILE_KEYS = "file_path STRING"
@@ -31,6 +32,8 @@ MOVIE_STATE = "movie_id BIGINT, n_ratings BIGINT, sum_exact DECIMAL(38,10)"
 DAY_KEYS = "load_date DATE"
 CURRENT_STATE = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, loaded_at TIMESTAMP"
 COMPACT_AFTER = 8
+# A backlog is applied in commits of up to this many load days, so a stop costs no more than their work.
+DAYS_PER_COMMIT = 366
 
 
 def _fold(
@@ -47,15 +50,27 @@ def _distinct(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _pending_days(rows: DataFrame, done: DataFrame) -> list:
-    """Load days not yet applied, oldest first (at most one value per calendar day)."""
-    days = rows.select(utc_date("loaded_at").alias("load_date")).distinct()
-    pending = days.join(done, "load_date", "left_anti").orderBy("load_date")
-    return [r.load_date for r in pending.collect()]
+def _day_start(day: date) -> Column:
+    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * 86_400))
 
 
-def _chunks(days: list, size: int) -> list[list]:
-    return [days[i : i + size] for i in range(0, len(days), size)]
+def _pending_days(table: VersionedTable, ratings: DataFrame, days_per_commit: int) -> Iterator[tuple[list[date], DataFrame]]:
+    """Load days not yet applied, oldest first, with their rows, in runs of ``days_per_commit``.
+
+    Each run reads its range of ``loaded_at`` only. A day counts as applied once it is
+    committed; one value per calendar day passes through the driver.
+    """
+    done = table.read("done", DAY_KEYS)
+    days = ratings.select(utc_date("loaded_at").alias("load_date")).distinct().join(done, "load_date", "left_anti")
+    pending = sorted(r.load_date for r in days.where(F.col("load_date").isNotNull()).collect())
+    for i in range(0, len(pending), days_per_commit):
+        run = pending[i : i + days_per_commit]
+        in_range = (F.col("loaded_at") >= _day_start(run[0])) & (
+            F.col("loaded_at") < _day_start(run[-1] + timedelta(days=1))
+        )
+        # Days between the first and the last that were applied before stay out.
+        rows = ratings.where(in_range).withColumn("load_date", utc_date("loaded_at")).join(done, "load_date", "left_anti")
+        yield run, rows
 
 
 # ---- word counts by file batches -------------------------------------------------------
@@ -75,17 +90,22 @@ def update_word_counts(
 
     Files are assigned to batches by a hash of their path, so every file's
     lines go into exactly one batch and no file list passes through the driver.
+    The lines are counted once, for all batches.
     """
     table = VersionedTable(spark, state_root)
     done = table.read("done", FILE_KEYS)
+    batch_of = F.pmod(F.xxhash64("file_path"), F.lit(batches)).cast("int").alias("_batch")
     pending = lines.join(done, "file_path", "left_anti")
-    batch_of = F.pmod(F.xxhash64("file_path"), F.lit(batches))
+    occurrences = pending.select(batch_of, F.explode(words("line")).alias("word"))
+    counts = materialize(occurrences.groupBy("_batch", "word").agg(F.count(F.lit(1)).alias("n")), "pending_words")
+    files = materialize(pending.select(batch_of, "file_path").distinct(), "pending_files")
     for b in range(batches):
-        batch = pending.where(batch_of == b)
+        batch = counts.where(F.col("_batch") == b).select("word", "n")
+        read = files.where(F.col("_batch") == b).select("file_path")
         table.commit(
             {
-                "table": _fold(table, "table", count_words(batch), _sum_words, WORD_STATE, compact_after),
-                "done": _fold(table, "done", batch.select("file_path").distinct(), _distinct, FILE_KEYS, compact_after),
+                "table": _fold(table, "table", batch, _sum_words, WORD_STATE, compact_after),
+                "done": _fold(table, "done", read, _distinct, FILE_KEYS, compact_after),
             },
             note=f"file batch {b} of {batches}",
         )
@@ -112,14 +132,16 @@ def movie_totals_of(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def update_movie_totals(
-    spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = 1830,
+    spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = DAYS_PER_COMMIT,
     compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
-    """Fold each pending load day's per-movie counts and exact sums into the table at ``state_root``."""
+    """Fold each pending load day's per-movie counts and exact sums into the table at ``state_root``.
+
+    A daily run commits one day; a backlog is committed in runs of ``days_per_commit`` days.
+    """
     table = VersionedTable(spark, state_root)
-    rows = ratings.where(F.col("movie_id").isNotNull() & has_rating()).withColumn("load_date", utc_date("loaded_at"))
-    for days in _chunks(_pending_days(rows, table.read("done", DAY_KEYS)), days_per_commit):
-        batch = rows.where(F.col("load_date").isin(days))
+    rated = ratings.where(F.col("movie_id").isNotNull() & has_rating())
+    for days, batch in _pending_days(table, rated, days_per_commit):
         partial = batch.groupBy("movie_id").agg(
             F.count(F.lit(1)).alias("n_ratings"), F.sum(F.col("rating").cast(EXACT)).alias("sum_exact")
         )
@@ -146,7 +168,7 @@ def current_ratings_of(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def upsert_current_ratings(
-    spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = 1830,
+    spark: SparkSession, ratings: DataFrame, state_root: str, days_per_commit: int = DAYS_PER_COMMIT,
     compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Merge load days, oldest first, into the current-ratings table at ``state_root``.
@@ -156,9 +178,8 @@ def upsert_current_ratings(
     recorded in the same commit as the merged rows.
     """
     table = VersionedTable(spark, state_root)
-    rows = ratings.where(usable_rating()).withColumn("load_date", utc_date("loaded_at"))
-    for days in _chunks(_pending_days(rows, table.read("done", DAY_KEYS)), days_per_commit):
-        batch = latest_per_user_movie(rows.where(F.col("load_date").isin(days)).drop("load_date"))
+    for days, rows in _pending_days(table, ratings.where(usable_rating()), days_per_commit):
+        batch = latest_per_user_movie(rows)
         applied = spark.createDataFrame([(d,) for d in days], DAY_KEYS)
         table.commit(
             {

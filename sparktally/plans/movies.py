@@ -16,7 +16,6 @@ from ..functions.formats import double_text
 from ..functions.movies import ID_PATTERN, THREE_FIELDS, csv_field, genre_list, release_year, strip_cr, unquote
 from ..functions.ratings import exact_sum, has_rating, latest_per_user_movie, mean_of, usable_rating
 from ..operators.ordering import top_k, top_k_distinct, top_k_per_group
-from ..operators.relational import broadcast_if_small
 from ..session import run_dir
 from ..sources.sinks import write_lines, write_tsv
 from ..sources.tables import read_ratings_csv, read_table, read_text_lines
@@ -217,7 +216,6 @@ RATING_REASONS = [
 
 def _rating_flags(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     ids = movies.select("movie_id").withColumn("_known", F.lit(True))
-    ids, _ = broadcast_if_small(ids)
     r = ratings.join(ids, "movie_id", "left")
     off_scale = F.col("rating").isNotNull() & ~F.coalesce(
         F.col("rating").isin([x / 2 for x in range(1, 11)]), F.lit(False)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import count_special, is_special, parse_count, split_first_tab, tally_problem, tokens, words
 from ..operators.ordering import positions, top_k
-from ..operators.sketches import frequent_items
 from ..session import spread
 from ..sources.sinks import write_tsv
 from ..sources.tables import read_table, read_text_lines
@@ -144,8 +143,19 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most frequent words from per-task bounded summaries; estimates err by at most 0.05% of all words."""
-    return frequent_items(words("line"), _doc_lines(spark, data_dir), capacity=2000, max_rows=100, min_share=0.001)
+    """Up to 100 of the most frequent words, each at least 0.1% of all words.
+
+    The sketch tracks 10,000 words, so a count errs by about 0.02% of all words at most;
+    the cut lies above 0.1% by more than that.
+    """
+    exploded = _doc_lines(spark, data_dir).select(F.explode(words("line")).alias("word"))
+    summary = exploded.agg(
+        F.expr("approx_top_k(word, 100, 10000)").alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
+    found = summary.select(F.inline("_top"), "_total")
+    return found.where(F.col("count") >= F.col("_total") * 0.00125).select(
+        F.col("item").alias("word"), F.col("count").alias("n_est")
+    )
 
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

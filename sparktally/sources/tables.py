@@ -13,15 +13,6 @@ DEPARTMENTS = "dept_no STRING, dept_name STRING, line_no BIGINT"
 MOVIE_LINES = "line_id BIGINT, file_path STRING, line_no BIGINT, line STRING"
 RATINGS = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, loaded_at TIMESTAMP"
 
-SCHEMAS = {
-    "doc_lines": DOC_LINES,
-    "tally_lines": TALLY_LINES,
-    "employees": EMPLOYEES,
-    "departments": DEPARTMENTS,
-    "movie_lines": MOVIE_LINES,
-    "ratings": RATINGS,
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

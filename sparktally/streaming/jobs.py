@@ -13,7 +13,6 @@ from ..functions.ratings import EXACT, has_rating, mean_of
 from ..plans.employees import department_lookup, enrich_with_lookup, quarantined_employees
 from ..plans.movies import best_distinct_averages, catalogue
 from ..plans.text import count_words
-from ..operators.relational import broadcast_if_small
 from ..session import run_dir
 from ..sources.sinks import path_exists
 from ..sources.tables import DOC_LINES, EMPLOYEES, RATINGS, read_table, stream_source_path, table_path
@@ -221,7 +220,6 @@ def streaming_enriched(spark: SparkSession, root: str) -> DataFrame:
 def streaming_enrich_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "streaming_enrich_by_lookup")
     lookup = staged(spark, department_lookup(read_table(spark, data_dir, "departments")), f"{root}/lookup")
-    lookup, _ = broadcast_if_small(lookup)
     source = stream_source_path(table_path(data_dir, "employees"))
     run_streaming_enrich(spark, source, lookup, root)
     return streaming_enriched(spark, root)

@@ -81,15 +81,13 @@ def test_shuffle_paths_give_the_same_results(spark, odd):
         ratings.late_arriving_ratings, recommend.recommend_movies_per_user,
     ]
     expected = [spark_rows(q(spark, odd)) for q in queries]
-    spark.conf.set("sparktally.broadcast.maxRows", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         got = [spark_rows(q(spark, odd)) for q in queries]
         plan = employees.enrich_by_lookup(spark, odd)._jdf.queryExecution().executedPlan().toString()
     finally:
-        for key in ("sparktally.broadcast.maxRows", "spark.sql.autoBroadcastJoinThreshold",
-                    "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
             spark.conf.unset(key)
     assert got == expected
     assert "BroadcastHashJoin" not in plan

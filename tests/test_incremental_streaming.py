@@ -3,8 +3,10 @@ also when stopped and restarted, or when a batch is offered again."""
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from sparktally.functions.ratings import usable_rating, utc_date
 from sparktally.plans import incremental, movies, text
 from sparktally.plans.employees import department_lookup, enrich_with_lookup
 from sparktally.sources.tables import read_table
@@ -57,6 +59,37 @@ def test_upsert_ratings_equals_latest_rows(spark, odd, scratch):
     _same(result, movies.latest_ratings(ratings))
 
 
+def test_upserts_resume_at_the_first_day_not_applied(spark, odd, scratch, monkeypatch):
+    ratings = read_table(spark, odd, "ratings")
+    usable = ratings.where(usable_rating())
+    days = sorted(r[0] for r in usable.select(utc_date("loaded_at")).distinct().collect())
+    run = len(days) // 3
+    state = f"{scratch}/resumed"
+    commit, notes = VersionedTable.commit, []
+
+    def stopping(table, parts, note=""):
+        if len(notes) == 2:
+            raise RuntimeError("stopped")
+        notes.append(note)
+        return commit(table, parts, note)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "commit", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.upsert_current_ratings(spark, ratings, state, days_per_commit=run)
+    table = VersionedTable(spark, state)
+    assert sorted(r.load_date for r in table.read("done").collect()) == days[: 2 * run]
+    _same(incremental.upsert_current_ratings(spark, ratings, state, days_per_commit=run), movies.latest_ratings(ratings))
+    assert table.commits()[2].note.startswith(f"load days {days[2 * run]} ")
+
+
+def test_daily_batches_read_their_load_time_only(spark, odd, scratch):
+    table = VersionedTable(spark, f"{scratch}/none")
+    _, rows = next(incremental._pending_days(table, read_table(spark, odd, "ratings"), 1))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(loaded_at" in plan and "LessThan(loaded_at" in plan
+
+
 def _split_into_files(df, folder, parts):
     """Write ``df`` as ``parts`` separate Parquet files to play the part of arriving files."""
     keyed = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))

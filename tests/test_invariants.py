@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sparktally.operators.ordering import positions
+from sparktally.operators.ordering import attach_group_head, positions
 from sparktally.plans import employees, movies, text
 from sparktally.sources.tables import read_table
 
@@ -110,3 +110,11 @@ def test_positions_match_sorted_enumeration(spark, rows):
         for i, v in enumerate(sorted(v for gg, v in rows if gg == g), 1):
             want.append((g, i, v))
     assert got == sorted(want)
+
+
+def test_group_head_repeated_many_times(spark):
+    rows = spark.range(5000).select(F.lit("d1").alias("g"), F.lit(1).alias("n")).union(
+        spark.createDataFrame([("d1", 2), ("d2", 7)], "g STRING, n INT")
+    )
+    got = attach_group_head(rows, "g", ["n"], ["n"], ["n"]).groupBy("g", "n", "head_n").count().collect()
+    assert {tuple(r) for r in got} == {("d1", 1, 1, 4999), ("d1", 2, 1, 1)}

@@ -1,9 +1,14 @@
 """Queries without a single exact answer, checked against brute force, bounds or held-out error."""
 
+import itertools
 import math
+from collections import defaultdict
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
+from sparktally.operators.similarity import nearest_neighbours, pair_statistics
 from sparktally.plans import movies, ratings, recommend, text
 from sparktally.sources.tables import read_table
 
@@ -12,26 +17,34 @@ from .oracle import duck
 LATEST = movies.LATEST_RATING_PER_USER_MOVIE_SQL
 
 
-def test_movie_similarity_matches_brute_force(spark, sf001):
-    got = recommend.movie_similarity(spark, sf001).toPandas()
-    sql = f"""
-    WITH cur AS (SELECT * FROM ({LATEST}) WHERE movie_id IN (SELECT movie_id FROM ({movies.PARSE_MOVIES_SQL}))),
-         p AS (SELECT a.movie_id AS movie_id, b.movie_id AS neighbor_id, sum(a.rating * b.rating) AS dot,
-                      sum(a.rating * a.rating) AS sa, sum(b.rating * b.rating) AS sb, count(*) AS n_common
-               FROM cur a JOIN cur b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
-               GROUP BY 1, 2 HAVING count(*) >= 2)
-    SELECT movie_id, rank, neighbor_id, similarity, n_common FROM (
-      SELECT movie_id, neighbor_id, dot / (sqrt(sa) * sqrt(sb)) AS similarity, n_common,
-             row_number() OVER (PARTITION BY movie_id ORDER BY dot / (sqrt(sa) * sqrt(sb)) DESC, neighbor_id) AS rank
-      FROM p) WHERE rank <= 10
-    """
-    want = duck(sf001).sql(sql).df()
-    key = ["movie_id", "rank"]
-    merged = got.merge(want, on=key, how="outer", suffixes=("", "_want"), indicator=True)
-    assert (merged["_merge"] == "both").all()
-    assert (merged["neighbor_id"] == merged["neighbor_id_want"]).all()
-    assert (merged["n_common"] == merged["n_common_want"]).all()
-    assert ((merged["similarity"] - merged["similarity_want"]).abs() < 1e-12).all()
+def _exact_neighbours(current, k=10):
+    """{(movie, rank): (neighbour, common raters)} from fractions, so equal similarities are equal."""
+    by_user = defaultdict(list)
+    for r in current.collect():
+        by_user[r.user_id].append((r.movie_id, int(r.rating * 2)))
+    sums = defaultdict(lambda: [0, 0, 0, 0])
+    for items in by_user.values():
+        for (a, x), (b, y) in itertools.permutations(items, 2):
+            s = sums[a, b]
+            for i, value in enumerate((x * y, x * x, y * y, 1)):
+                s[i] += value
+    found = defaultdict(list)
+    for (a, b), (dot, sq_a, sq_b, n) in sums.items():
+        if n >= 2:
+            found[a].append((-Fraction(dot * dot, sq_a * sq_b), b, n))
+    return {(a, i): (b, n) for a, rows in found.items() for i, (_, b, n) in enumerate(sorted(rows)[:k], 1)}
+
+
+@pytest.mark.parametrize("piece_size", [500, 3])
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_movie_similarity_matches_exact_arithmetic(spark, request, dataset, piece_size):
+    data_dir = request.getfixturevalue(dataset)
+    cat = movies.catalogue(read_table(spark, data_dir, "movie_lines"))
+    current = movies.latest_ratings(read_table(spark, data_dir, "ratings")).join(
+        cat.select("movie_id"), "movie_id", "left_semi"
+    )
+    rows = nearest_neighbours(pair_statistics(current, piece_size)).collect()
+    assert {(r.movie_id, r.rank): (r.neighbor_id, r.n_common) for r in rows} == _exact_neighbours(current)
 
 
 def test_rating_model_beats_or_matches_movie_mean(spark, sf001):
@@ -135,33 +148,3 @@ def test_ingested_files_round_trip(spark, sf001, scratch):
         content = "".join(line + "\n" for line in group["line"])
         expected += [(path, piece) for piece in content.replace("\r\n", "\n").replace("\r", "\n").split("\n")[:-1]]
     assert sorted(map(tuple, got[["file_path", "line"]].values.tolist())) == sorted(expected)
-
-
-def test_similarity_same_with_many_user_chunks(spark, odd):
-    from sparktally.operators.similarity import nearest_neighbours, pair_statistics
-
-    r = read_table(spark, odd, "ratings")
-    cat = movies.catalogue(read_table(spark, odd, "movie_lines"))
-    current = movies.latest_ratings(r).join(cat.select("movie_id"), "movie_id", "left_semi").select(
-        "user_id", "movie_id", "rating"
-    )
-    pruned = nearest_neighbours(pair_statistics(current, keep_best=10))
-    chunked = nearest_neighbours(pair_statistics(current, movie_block=50, max_group_rows=500, keep_best=10))
-    got = {(x.movie_id, x.rank): (x.neighbor_id, x.n_common, round(x.similarity, 12)) for x in chunked.collect()}
-    want = {(x.movie_id, x.rank): (x.neighbor_id, x.n_common, round(x.similarity, 12)) for x in pruned.collect()}
-    assert got == want
-
-
-def test_frequent_items_error_bound_with_small_summaries(spark, sf001):
-    from sparktally.functions.text import words
-    from sparktally.operators.sketches import frequent_items
-
-    lines = read_table(spark, sf001, "doc_lines").repartition(5)
-    capacity = 40
-    got = {r.word: r.n_est for r in frequent_items(words("line"), lines, capacity=capacity, max_rows=60, min_share=0.0).collect()}
-    exact = {r.word: r.n for r in text.word_count(spark, sf001).collect()}
-    total = sum(exact.values())
-    assert got
-    for w, n_est in got.items():
-        assert 0 < n_est <= exact[w]
-        assert exact[w] - n_est <= total / (capacity + 1)
