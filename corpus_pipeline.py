@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparktally.llm.decontamination import without_leaks
 from sparktally.llm.mixing import in_mixed_order
 from sparktally.llm.quality import keep_good
-from sparktally.llm.sharding import assign_shards
+from sparktally.llm.sharding import assign_shards_in_order
 from sparktally.llm.simhash import keep_one_of_each
 from sparktally.session import materialize
 from sparktally.sources.tables import read_table
@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's shard and its slot there."""
-    return assign_shards(docs)
+    """Add each document's shard and its slot there; slots keep the stored order, so every shard is mixed by weight."""
+    return assign_shards_in_order(docs)
 
 
 STAGES = [

@@ -18,7 +18,17 @@ def number_within(df: DataFrame, group: str, spread_by: Sequence[Column], order:
     ``order`` must be functions of the row, so that a task that runs again
     numbers its rows alike. ``group`` must not be null.
     """
-    df = df.withColumn("_bucket", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int"))
+    bucket = F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int")
+    return number_by_bucket(df, group, bucket, order, name)
+
+
+def number_by_bucket(df: DataFrame, group: str, bucket: Column, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... within each ``group``, by ``bucket`` and then by ``order``, without gaps.
+
+    One task numbers a group's rows of one bucket, so buckets must be small; the
+    offsets are one small row for each group and bucket. Neither may be null.
+    """
+    df = df.withColumn("_bucket", bucket)
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         df.groupBy(group, "_bucket")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .numbering import number_within
+from .numbering import number_by_bucket, number_within
 
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
 
@@ -68,6 +68,22 @@ def assign_shards(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id") -> Da
     return number_within(placed, "shard", [F.col(key)], [F.col(key)], "slot")
 
 
+def assign_shards_in_order(stored: DataFrame, tree: Tree = TREE, key: str = "doc_id", block_rows: int = 16384) -> DataFrame:
+    """Like :func:`assign_shards`, but each shard's slots follow the order in which ``stored`` was written.
+
+    ``stored`` must be read from Parquet files that Spark wrote: their names and
+    the rows' places in them give the order, so a mix of sources that was sorted
+    before it was stored is found again in every shard. Tasks number
+    ``block_rows`` neighbouring rows at a time.
+    """
+    file, row = F.col("_file"), F.col("_row_index")
+    located = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row_index"))
+    placed = with_shard(located.drop("shard", "slot"), "shard", tree, key)
+    # part-100000 comes after part-99999: the longer number is the higher one.
+    block = F.struct(F.length(F.substring_index(file, "-", 2)).alias("digits"), file.alias("file"), F.floor(row / block_rows).alias("block"))
+    return number_by_bucket(placed, "shard", block, [row], "slot").drop("_file", "_row_index")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document goes among 24 shards, its size and checksum, and its shard once there are 25."""
     text = F.coalesce(F.col("text"), F.lit(""))

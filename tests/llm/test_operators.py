@@ -6,7 +6,9 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sparktally.llm import chat, decontamination, licenses, mixing, nearest, quality, sharding, simhash, toxicity, warc
+from sparktally.session import materialize
 
 DOCS = "doc_id long, text string, source string, shard int, _row int, score double"
 ODD = [(1, None, None, 9, 1, 0.5), (2, "", "a", 9, 1, 0.5), (3, "same words here", "a", None, None, None), (4, "same words here", "b", 9, 1, 0.5),
@@ -55,6 +57,20 @@ def test_mixing_stays_within_a_block_of_every_target(spark, odd_docs):
     assert mixing.in_mixed_order(odd_docs).columns == odd_docs.columns and mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_every_shard_keeps_the_mixed_order(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('text ', id) as text", "if(id % 10 < 8, 'large', concat('small', id % 10)) as source")
+    order = {r["doc_id"]: (r["mix_slot"], r["mix_place"]) for r in mixing.mix_sources(docs).collect()}
+    stored = materialize(corpus_pipeline.mix(spark, docs, ""))
+    placed = corpus_pipeline.shard(spark, stored, "").toPandas().sort_values(["shard", "slot"])
+    assert len(placed) == 6000 and list(placed.columns) == [*docs.columns, "shard", "slot"]
+    for _, rows in placed.groupby("shard"):
+        assert rows["slot"].tolist() == list(range(len(rows)))
+        assert rows["doc_id"].tolist() == sorted(rows["doc_id"], key=order.get)
+    files = materialize(spark.range(0, 3000, 1, 5).withColumnRenamed("id", "doc_id"))
+    lined = sharding.assign_shards_in_order(files, block_rows=100).toPandas().sort_values(["shard", "slot"])
+    assert all(rows["doc_id"].is_monotonic_increasing and rows["slot"].tolist() == list(range(len(rows))) for _, rows in lined.groupby("shard"))
+
+
 def test_simhash_links_equal_brute_force(spark, odd_docs):
     rng = random.Random(5)
     prints = [rng.getrandbits(64) for _ in range(60)]
