@@ -2,13 +2,16 @@
 
 Passages are TF-IDF vectors over hashed words. A randomised singular value
 decomposition of all passages gives a latent space in which every window of
-every document is compared with every item; close windows are then verified by
-their longest common subsequence with the item, and by the item's answer.
+every document is compared with every item. Rare or few words can place a copy
+far from its item there, so places that share runs of three words with an item
+count as close, too. Close places are then verified by their longest common
+subsequence with the item, and by the item's answer.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -25,6 +28,7 @@ FEATURES = 8192  # words share a feature by the low 13 bits of their 16-bit numb
 PASSAGE, BLOCK, WINDOW = 32, 8, 3  # words in a passage; words in a block; blocks in a search window
 PAD = FEATURES  # stands between documents, and weighs nothing
 CHUNK = 1 << 16  # words that are in memory as vectors at a time
+TARGETS = 2048  # parts of items that are compared with them at a time
 
 
 class _Numbers(dict):
@@ -149,17 +153,64 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def _parts(words: np.ndarray) -> list[np.ndarray]:
+    """An item in parts no longer than a search window; the last one ends with the item."""
+    size = BLOCK * WINDOW
+    last = max(0, len(words) - size)
+    return [words[at : at + size] for at in [*range(0, last, size), last]]
+
+
+def _runs(features: np.ndarray) -> np.ndarray:
+    """A number for every three features in a row."""
+    x = features.astype(np.int64)
+    return (x[:-2] * (PAD + 1) + x[1:-1]) * (PAD + 1) + x[2:]
+
+
+class SharedRuns:
+    """Finds where texts share two runs of three words, or more, with an item of ``items``.
+
+    An item of 8 words or more keeps two such runs if a fifth of its words is
+    replaced or left out, wherever they stand, and so does an answer of four
+    words or more that stands unchanged.
+    """
+
+    def __init__(self, items: list[np.ndarray]) -> None:
+        runs = [np.unique(_runs(w % FEATURES)) for w in items]
+        order = np.argsort(np.concatenate(runs), kind="stable")
+        self.runs = np.concatenate(runs)[order]
+        self.items = np.repeat(np.arange(len(items)), [len(r) for r in runs])[order]
+        self.reach = np.array([len(w) + BLOCK * WINDOW for w in items])
+        self.hashed = np.zeros(1 << 20, bool)  # passes over most of a text without a search
+        self.hashed[self.runs % len(self.hashed)] = True
+
+    def places(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, item) of each run that another run of the same item follows within the item's reach."""
+        runs = _runs(flat)
+        at = np.flatnonzero(self.hashed[runs % len(self.hashed)])
+        first, end = (np.searchsorted(self.runs, runs[at], side) for side in ("left", "right"))
+        n = end - first
+        place, item = np.repeat(at, n), self.items[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        order = np.lexsort((place, item))
+        place, item = place[order], item[order]
+        near = np.flatnonzero((item[1:] == item[:-1]) & (np.diff(place) <= self.reach[item[1:]]))
+        return place[near], item[near]
+
+
 def search(encoded: DataFrame, items: list[tuple[int, np.ndarray]], space: np.ndarray, cosine: float, same: float, reworded: float, answer_words: int, key: str) -> DataFrame:
     """(key, item_id, overlap, cosine) of the documents that hold one of ``items``."""
-    targets = _unit(np.array([space[w % FEATURES].sum(axis=0) for _, w in items], np.float32))
+    parts = [_parts(w) for _, w in items]
+    owner = np.repeat(np.arange(len(items)), [len(p) for p in parts])
+    targets = _unit(np.array([space[w % FEATURES].sum(axis=0) for p in parts for w in p], np.float32))
     # Part of a window that is longer than its item says something else.
-    least = np.array([cosine * min(1.0, len(w) / (BLOCK * WINDOW)) ** 0.5 for _, w in items], np.float32)
-    known = [(set(w.tolist()), w[-answer_words:].tobytes()) for _, w in items]
+    least = np.array([cosine * min(1.0, len(w) / (BLOCK * WINDOW)) ** 0.5 for p in parts for w in p], np.float32)
+    known = [(Counter(w.tolist()), w[-answer_words:].tobytes()) for _, w in items]
+    shared = SharedRuns([w for _, w in items])
 
     def verify(words: np.ndarray, at: int, item: int) -> float:
         target = items[item][1]
         near = words[max(0, at - len(target)) : at + BLOCK * WINDOW + len(target)]
-        if len(known[item][0].intersection(near.tolist())) < reworded * len(known[item][0]):
+        times = known[item][0]
+        if sum(times[w] for w in times.keys() & near.tolist()) < min(same, reworded) * len(target):
             return 0.0
         share = common_length(target, near) / len(target)
         if share >= same:
@@ -177,13 +228,17 @@ def search(encoded: DataFrame, items: list[tuple[int, np.ndarray]], space: np.nd
                 windows = blocks.copy()
                 for i in range(1, WINDOW):
                     windows[:-i] += blocks[i:]
-                close = _unit(windows) @ targets.T
+                windows = _unit(windows)
+                place, item = shared.places(flat)
+                close = [place // BLOCK * len(items) + item]
+                for at in range(0, len(targets), TARGETS):
+                    w, part = np.nonzero(windows @ targets[at : at + TARGETS].T >= least[at : at + TARGETS])
+                    close.append(w * len(items) + owner[at + part])
                 places = np.array([s for _, _, s in starts])
-                for w, item in zip(*np.nonzero(close >= least)):
+                for w, item in zip(*(x.tolist() for x in np.divmod(np.unique(np.concatenate(close)), len(items)))):
                     i, at, begin = starts[np.searchsorted(places, w * BLOCK, side="right") - 1]
-                    share = verify(np.frombuffer(texts[i], np.uint16), at + int(w) * BLOCK - begin, item)
-                    if share and share > best.get((i, item), (0, 0))[0]:
-                        best[i, item] = share, float(close[w, item])
+                    if share := verify(np.frombuffer(texts[i], np.uint16), at + w * BLOCK - begin, item):
+                        best[i, item] = max(best.get((i, item), (0.0, 0.0)), (share, float((targets[owner == item] @ windows[w]).max())))
             yield pd.DataFrame([(keys[i], items[item][0], *found) for (i, item), found in best.items()], columns=["k", "item_id", "overlap", "cosine"])
 
     kind = encoded.schema["k"].dataType.simpleString()
@@ -198,7 +253,9 @@ def find_leaks(
 
     A window counts as a copy if the longest common subsequence has ``same`` of
     the item's words, and as a paraphrase if it has ``reworded`` of them and the
-    item's answer, its last ``answer_words`` words, stands there unchanged.
+    item's answer, its last ``answer_words`` words, stands there unchanged. Windows
+    are looked at if their latent vector is within ``cosine`` of a part of the item,
+    or if they share runs of words with it (:class:`SharedRuns`).
     Items of fewer than ``least_words`` words say too little to be found and are
     left out, like null ones; null and empty documents hold nothing. Items are
     searched ``items_at_once``, so that what tasks carry stays bounded.

@@ -112,6 +112,23 @@ def test_leaks_are_found_and_clean_documents_left(spark, odd_docs):
     assert decontamination.find_leaks(odd_docs.limit(0), benchmark).count() == 0
 
 
+def test_reworded_and_long_items_are_found(spark):
+    rng = random.Random(8)
+    text = lambda n: words(rng, n, 40_000)
+    sizes = [*range(16, 60)] * 4 + [300, 500] * 20
+    items = [(i, text(n)) for i, n in enumerate(sizes)] + [(900, " ".join(["again"] * 12 + text(8).split()))]
+    docs = [(i, text(300)) for i in range(200)]
+    for i, item in items:
+        told = item.split()
+        answer = 5 if i % 2 else 0  # words at the end that stay; without them more of the others must
+        changed = 0 if len(told) > 60 else int(len(told) * (0.35 if answer else 0.2)) if i < 900 else 4
+        for at in rng.sample(range(12 if i == 900 else 0, len(told) - answer), changed):
+            told[at] = f"other{rng.randrange(10**6)}"
+        docs.append((1000 + i, f"{text(60)} {' '.join(told)} {text(50)}"))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1000 + i, i) for i, _ in items}
+
+
 def test_common_subsequence_length():
     rng = np.random.default_rng(0)
     for _ in range(50):
