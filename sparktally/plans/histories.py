@@ -1,12 +1,13 @@
-"""How ratings unfold over time: versions of a rating, sittings of a user, and users who come back."""
+"""How things unfold over time: versions of a rating, sittings of a user, users who come back, stays in departments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ratings import usable_rating, utc_month
-from ..sources.tables import read_table
+from ..sources.tables import read_employee_text, read_table
+from .employees import DAY_FIRST_DATE, ISO_DATE
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
@@ -53,6 +54,42 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("cohort_month", "months_since", size.alias("cohort_size"), "n_users")
 
 
+def _hire_day() -> Column:
+    day = F.col("hire_date")
+    return F.when(day.rlike(ISO_DATE), F.try_to_date(day, "yyyy-MM-dd")).when(day.rlike(DAY_FIRST_DATE), F.try_to_date(day, "dd/MM/yyyy"))
+
+
+def hires(emp: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(emp_no, dept_no, day) of the rows that say who joined what when, and the other rows with their ``reason``."""
+    reason = F.when(F.col("emp_no").isNull(), "no employee number").when(F.col("dept_no").isNull(), "no department")
+    checked = emp.withColumn("_day", _hire_day())
+    checked = checked.withColumn("reason", reason.when(F.col("_day").isNull(), "no such hire date"))
+    usable = checked.where("reason is null").select("emp_no", "dept_no", F.col("_day").alias("day"))
+    return usable, checked.where("reason is not null").drop("_day")
+
+
+def department_stays(emp: DataFrame) -> DataFrame:
+    """Each employee's stays in departments: neighbouring hires into one department form one stay.
+
+    Repeated rows collapse inside tasks; a window then holds the distinct days of one employee.
+    """
+    joined = hires(emp)[0].distinct()
+    in_order = Window.partitionBy("emp_no").orderBy("day", "dept_no")
+    moves = joined.withColumn("_from", F.lag("dept_no").over(in_order)).where(~F.col("dept_no").eqNullSafe(F.col("_from")))
+    return moves.select("emp_no", "dept_no", F.col("day").alias("from_date"), F.lead("day").over(in_order).alias("to_date"))
+
+
+def employee_department_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return department_stays(read_table(spark, data_dir, "employees"))
+
+
+def run_department_history(spark: SparkSession, employees_path: str, output_dir: str, quarantine_dir: str) -> None:
+    """Write the stays, and the rows that say nothing about one with their reason."""
+    emp = read_employee_text(spark, employees_path)
+    hires(emp)[1].write.mode("errorifexists").parquet(quarantine_dir)
+    department_stays(emp).write.mode("errorifexists").parquet(output_dir)
+
+
 # ---- DuckDB SQL stating what the queries above return -----------------------------------
 
 RATING_HISTORY_SQL = """
@@ -84,3 +121,15 @@ n AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM c GROUP BY 1)
 SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_size, count(*)::BIGINT AS n_users
 FROM m JOIN c USING (user_id) JOIN n USING (cohort_month) GROUP BY 1, 2, 3
 """
+
+EMPLOYEE_DEPARTMENT_HISTORY_SQL = r"""
+WITH j AS (
+  SELECT DISTINCT emp_no, dept_no, coalesce(
+    CASE WHEN regexp_full_match(hire_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(hire_date, '%Y-%m-%d') END,
+    CASE WHEN regexp_full_match(hire_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(hire_date, '%d/%m/%Y') END)::DATE AS day
+  FROM employees WHERE emp_no IS NOT NULL AND dept_no IS NOT NULL),
+m AS (
+  SELECT * FROM j WHERE day IS NOT NULL
+  QUALIFY dept_no IS DISTINCT FROM lag(dept_no) OVER (PARTITION BY emp_no ORDER BY day, dept_no))
+SELECT emp_no, dept_no, day AS from_date, lead(day) OVER (PARTITION BY emp_no ORDER BY day, dept_no) AS to_date FROM m
+"""

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import count_special, is_special, parse_count, split_first_tab, tally_problem, tokens, words
-from ..operators.ordering import positions, top_k
-from ..session import spread
+from ..operators.ordering import positions, top_k, top_k_per_group
+from ..session import materialize, spread
 from ..sources.sinks import write_tsv
 from ..sources.tables import read_table, read_text_lines
 
@@ -266,6 +266,28 @@ def run_merge_tally_files(
     write_tsv(merge_tallies(valid), ["word", "total"], output_dir)
 
 
+def keywords_per_file(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that are most frequent there and rarest in other files (tf-idf).
+
+    Words are counted per file before anything else, so a hot word costs one
+    row a file. Words in every file score 0 and leave before the ranking, which
+    takes the best ``k`` inside tasks first.
+    """
+    counts = materialize(count_words(lines, by=("file_path",)), "file_word_counts")
+    # Stored, so that adaptive execution can split the join at a word that very many files hold.
+    spread = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word_files")
+    n_files = lines.agg(F.count_distinct("file_path")).first()[0]
+    scored = counts.join(spread.where(F.col("n_files") < n_files), "word").withColumn(
+        "score", F.round(F.col("n") * F.log(F.lit(float(n_files)) / F.col("n_files")), 6)
+    )
+    best = top_k_per_group(scored.where("score > 0"), ["file_path"], k, [F.col("score").desc(), F.col("word")])
+    return best.select("file_path", "rank", "word", "n", "n_files", "score")
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords_per_file(_doc_lines(spark, data_dir))
+
+
 # ---- DuckDB SQL stating what the queries above return -----------------------------------
 
 _WORDS = r"lower(unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')))"
@@ -308,6 +330,17 @@ WORD_COUNT_PER_FILE_SQL = (
     "GROUP BY file_path, word"
 )
 
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_PER_FILE_SQL}),
+f AS (SELECT word, count(*)::BIGINT AS n_files FROM c GROUP BY word),
+s AS (
+  SELECT file_path, word, n, n_files,
+         round(n * ln((SELECT count(DISTINCT file_path) FROM doc_lines)::DOUBLE / n_files), 6) AS score
+  FROM c JOIN f USING (word))
+SELECT file_path, (row_number() OVER w)::INT AS rank, word, n, n_files, score FROM s WHERE score > 0
+WINDOW w AS (PARTITION BY file_path ORDER BY score DESC, word) QUALIFY row_number() OVER w <= 10
+"""
+
 DOCUMENT_FREQUENCY_SQL = f"""
 SELECT word, count(DISTINCT file_path)::BIGINT AS n_files, count(DISTINCT line_id)::BIGINT AS n_lines,
        count(*)::BIGINT AS n

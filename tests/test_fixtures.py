@@ -51,8 +51,8 @@ def test_only_five_separators_split_tokens(spark):
 def test_token_classes(spark):
     row = text.token_class_totals(lines_df(spark, "seven tall ships")).first()
     assert (row.n_tokens, row.with_special, row.without_special) == (3, 0, 3)
-    row = text.token_class_totals(lines_df(spark, "(left right) up down --")).first()
-    assert (row.with_special, row.without_special) == (3, 2)
+    row = text.token_class_totals(lines_df(spark, "_ 42 naïve 007 x9 ok")).first()
+    assert (row.with_special, row.without_special) == (2, 4)
 
 
 def test_special_flag(spark):
