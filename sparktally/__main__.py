@@ -17,6 +17,9 @@ Jobs and their arguments:
     export-averages        <movie_lines table> <ratings table> <output folder>
     validate-ratings       <ratings table> <movie_lines table> <output folder>
     rating-model           <ratings table> <output table>
+    rating-features        <ratings table> <output table>
+    recommendation-test    <ratings table> <movie_lines table> <output table>
+    department-history     <employees text> <output folder> <quarantine folder>
     ingest-text            <folder of text files> <table folder>
 
 Output folders must not exist yet, except the staging folder of top-rated,
@@ -30,7 +33,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import employees, movies, recommend, text
+from .plans import employees, features, histories, movies, recommend, text
 from .sources import text_files
 
 JOBS = {
@@ -50,6 +53,9 @@ JOBS = {
     "export-averages": movies.run_export_movie_averages,
     "validate-ratings": movies.run_validate_ratings,
     "rating-model": recommend.run_rating_prediction,
+    "rating-features": features.run_rating_features,
+    "recommendation-test": recommend.run_recommendation_backtest,
+    "department-history": histories.run_department_history,
     "ingest-text": text_files.ingest_text_files,
 }
 
