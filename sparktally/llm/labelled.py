@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,21 +11,33 @@ def is_held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _labelled_sizes(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    classed = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
+    return classed, docs.where(F.length(text) > 0).select(F.col(key).alias("key"), F.octet_length(text).alias("bytes")).join(classed, "key")
+
+
+def class_sizes(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text") -> dict[int, int]:
+    """How many labelled rows with a text each class has."""
+    sizes = _labelled_sizes(docs, labels, label, key, text)[1].groupBy("label").count().collect()
+    return {0: 0, 1: 0} | {r["label"]: r["count"] for r in sizes}
+
+
 def bounded_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, total_bytes: int, key: str = "doc_id", text: str = "text") -> list[tuple[str, int]]:
     """(text, label) of at most ``rows`` labelled rows of either class, ``total_bytes`` of text in all per class.
 
-    Rows are taken whole, in a hash order of their key. Sizes are compared
-    first, so only the texts that fit reach the driver.
+    Rows are taken whole, in a hash order of their key; each task keeps its own
+    first ``rows``. Sizes are compared first, so only the texts that fit reach
+    the driver.
     """
-    classed = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("_label")).distinct()
-    sized = docs.where(F.length(text) > 0).select(key, F.octet_length(text).alias("_bytes")).join(classed, key)
-    place = F.row_number().over(Window.partitionBy("_label").orderBy(F.xxhash64(key), key))
-    left, chosen = {0: total_bytes, 1: total_bytes}, []
-    for r in sized.withColumn("_place", place).where(F.col("_place") <= rows).orderBy("_place").collect():
-        if r["_bytes"] <= left[r["_label"]]:
-            left[r["_label"]] -= r["_bytes"]
-            chosen.append(r[key])
+    classed, sized = _labelled_sizes(docs, labels, label, key, text)
+    chosen = []
+    for value in (0, 1):
+        left = total_bytes
+        for r in sized.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(rows).collect():
+            if r["bytes"] <= left:
+                left -= r["bytes"]
+                chosen.append(r["key"])
     if not chosen:
         return []
-    picked = docs.where(F.col(key).isin(chosen)).select(key, text).join(classed, key)
-    return [(r[text], r["_label"]) for r in picked.orderBy(F.xxhash64(key), key, text).collect()]
+    picked = docs.where(F.col(key).isin(chosen)).select(F.col(key).alias("key"), F.col(text).alias("text")).join(classed, "key")
+    return [(r["text"], r["label"]) for r in picked.orderBy(F.xxhash64("key"), "key", "text").collect()]

@@ -1,107 +1,117 @@
-"""Mixing sources to target weights with a proportionate-fair (Pfair) schedule of blocks."""
+"""Mixing sources to target weights with proportionate-fair (Pfair) schedules of blocks.
+
+A source with a share of p is owed one block every 1/p slots: its i-th block is
+released at i/p and due at (i + 1)/p. One queue over all sources would have to be
+worked off slot by slot, so sources are paired instead, the two lightest first,
+and pairs with pairs, until one is left. Between the two of a pair the block
+whose time comes first, by the middle of release and deadline, runs first. That
+merge has a closed form: every row finds its slot on its own, with exact weights
+however long the tables are.
+"""
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .numbering import number_within
 
+#: Weights are whole numbers that add up to about this much.
+PARTS = 10**15
+#: A slot holds half a block: a source is at most 1.7 slots, so less than one block, from its target.
+HALVES = 2
+TURNS = "array<struct<whole:decimal(17,0),own:decimal(17,0),first:boolean>>"
+
 
-def target_shares(docs: DataFrame, weights: Mapping[str, float] | None, smoothing: float, period: int) -> DataFrame:
-    """One row per ``_source``: its whole-number share of a period of about ``period`` blocks, at least 1.
+def pairings(weights: Mapping[str, float]) -> dict[str, list[tuple[int, int, bool]]]:
+    """For each source: the pairs that it stands in, smallest first, as (weight of the pair, own weight in it, whether it is the first of the two).
 
-    Given ``weights`` hold for the sources that they name, others weigh 0 and get
-    the least share. Without them a source weighs its row count to the power of
-    ``smoothing``: below 1, small sources stand out more than they would by size.
+    Weights that are zero, negative or not finite count as the least weight there
+    is, so that such sources come last, one block after the other.
     """
-    counts = docs.groupBy("_source").agg(F.count(F.lit(1)).alias("_rows"))
-    if weights is None:
-        weight = F.pow(F.col("_rows").cast("double"), F.lit(smoothing))
-    else:
-        weight = F.lit(0.0)
-        for name, value in weights.items():
-            weight = F.when(F.col("_source") == f"={name}", F.lit(float(value))).otherwise(weight)
-    weighed = counts.select("_source", weight.alias("_w"))
-    total = weighed.agg(F.sum("_w").alias("_total"))
-    share = F.greatest(F.lit(1), F.round(F.col("_w") / F.col("_total") * period)).cast("int")
-    return weighed.join(F.broadcast(total)).select("_source", F.coalesce(share, F.lit(1)).alias("_share"))
-
-
-def block_schedule(shares: DataFrame) -> DataFrame:
-    """One row per slot of a period: which source's which block runs there.
-
-    With a share of p of the period's q slots, a source's i-th block (from 0) is
-    released at floor(i q / p) and due at ceil((i + 1) q / p). Taking the
-    released block with the earliest deadline for each slot meets every
-    deadline, as the shares add up to q; so each source is less than one block
-    away from its target at all times, and exactly on it at a period's end. The
-    fold runs over one period and the list of sources, never over the rows.
+    usable = {s: w if 0 < w < float("inf") else 0.0 for s, w in weights.items()}
+    total = sum(usable.values()) or 1.0
+    heap = [(max(1, round(w / total * PARTS)), i, [s]) for i, (s, w) in enumerate(sorted(usable.items()))]
+    heapq.heapify(heap)
+    turns: dict[str, list[tuple[int, int, bool]]] = {s: [] for s in usable}
+    while len(heap) > 1:
+        (a, i, first), (b, _, second) = heapq.heappop(heap), heapq.heappop(heap)
+        for names, own, is_first in ((first, a, True), (second, b, False)):
+            for name in names:
+                turns[name].append((a + b, own, is_first))
+        heapq.heappush(heap, (a + b, i, first + second))
+    return turns
+
+
+def slot_of(block: Column, turns: Column) -> Column:
+    """The slot of a source's ``block`` (from 0): its place in the merge of each pair, from the smallest pair up.
+
+    Block i of a share own/whole stands at (i + 1/2) whole/own; of two that fall together the first source's goes first.
     """
-    listed = shares.agg(
-        F.array_sort(F.collect_list(F.struct("_source", "_share"))).alias("_all"), F.sum("_share").cast("int").alias("_q")
-    ).where("_q > 0")
-    slots = listed.select(
-        "_all", "_q",
-        F.expr("""
-            aggregate(
-              sequence(0, _q - 1),
-              named_struct('done', transform(_all, x -> 0), 'order', cast(array() as array<int>)),
-              (state, t) -> transform(
-                array(array_min(filter(
-                  transform(_all, (x, i) -> named_struct(
-                    'due', cast(ceil((state.done[i] + 1L) * _q / x._share) as int),
-                    'i', i,
-                    'ready', state.done[i] < x._share and floor(cast(state.done[i] as bigint) * _q / x._share) <= t)),
-                  x -> x.ready)).i),
-                pick -> named_struct(
-                  'done', transform(state.done, (n, i) -> if(i = pick, n + 1, n)),
-                  'order', concat(state.order, array(pick))))[0],
-              state -> state.order)
-        """).alias("_order"),
-    )
-    per_slot = slots.select("_all", "_q", F.posexplode("_order").alias("_slot", "_i"))
-    return per_slot.select(F.expr("_all[_i]._source").alias("_source"), F.expr("_all[_i]._share").alias("_share"), "_q", "_slot")
+    def merged(place: Column, turn: Column) -> Column:
+        times = (place * 2 + 1).cast("decimal(20,0)") * turn["whole"]
+        due = F.call_function("div", times + F.when(turn["first"], turn["own"] * 2 - 1).otherwise(0), turn["own"] * 2)
+        return due - F.when(turn["first"], 1).otherwise(0)
+
+    return F.aggregate(turns, block.cast("bigint"), merged)
+
+
+def source_weights(named: DataFrame, weights: Mapping[str, float] | None, smoothing: float) -> dict[str, float]:
+    """The weight of every ``source`` there is: as given, or its row count to the power of ``smoothing``.
+
+    One number for each source passes through the driver.
+    """
+    counts = {r["source"]: r["count"] for r in named.groupBy("source").count().collect()}
+    if weights is None:
+        return {s: n**smoothing for s, n in counts.items()}
+    return {s: float(weights.get(s[1:], 0.0)) if s else 0.0 for s in counts}
 
 
 def mix_sources(
     docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows: int = 8, smoothing: float = 0.7,
-    period: int = 1000, key: str = "doc_id", source: str = "source",
+    key: str = "doc_id", source: str = "source",
 ) -> DataFrame:
-    """Add ``mix_slot`` (long), ``mix_place`` (int, the row's place in its block): reading rows by both mixes the sources.
+    """Add ``mix_slot`` (long), ``mix_place`` (int, the row's place in its slot): reading rows by both mixes the sources.
 
     Every row stays, once. A source's rows are dealt in a hash order of their
-    key into blocks of ``block_rows``, and the schedule of
-    :func:`block_schedule`, repeated period by period, gives each block its slot.
+    key into slots of half of ``block_rows``; at any slot, what a source has had
+    is less than one block away from its weight. Given ``weights`` hold for the
+    sources that they name, and the others come last. Without them a source
+    weighs its row count to the power of ``smoothing``: below 1, small sources
+    stand out more than they would by size.
+
     A source that has run out leaves its later slots empty, so the others go on
     in proportion to their weights. Rows without a source form a source of their
     own; repeated rows get places of their own; an empty table stays empty.
+    Existing columns named ``mix_slot`` or ``mix_place`` are replaced.
     """
-    columns = [F.col(c) for c in docs.columns if c not in ("mix_slot", "mix_place")]
+    if block_rows % HALVES:
+        raise ValueError("a block must have an even number of rows")
+    rows = block_rows // HALVES
+    columns = [c for c in docs.columns if c not in ("mix_slot", "mix_place")]
     named = docs.select(
-        *columns, F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_source"),
-        F.xxhash64(F.lit("mix"), F.col(key)).alias("_hash"),
-    )
-    schedule = block_schedule(target_shares(named, weights, smoothing, period))
-    numbered = number_within(named, "_source", [F.col("_hash")], [F.col("_hash")], "_row")
-    slots = schedule.groupBy("_source").agg(
-        F.first("_share").alias("_share"), F.first("_q").alias("_q"), F.array_sort(F.collect_list("_slot")).alias("_slots")
+        F.struct(*docs.columns).alias("kept"), F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source"),
+        F.xxhash64(F.lit("mix"), F.col(key)).alias("hash"),
     )
-    block = F.floor(F.col("_row") / block_rows)
-    slot = F.floor(block / F.col("_share")) * F.col("_q") + F.get("_slots", (block % F.col("_share")).cast("int"))
-    # Bounded by the period and the number of sources.
-    return numbered.join(F.broadcast(slots), "_source").select(
-        *columns, slot.cast("bigint").alias("mix_slot"), (F.col("_row") % block_rows).cast("int").alias("mix_place")
+    turns = pairings(source_weights(named, weights, smoothing))
+    paired = docs.sparkSession.createDataFrame([(s, [tuple(map(str, t[:2])) + (t[2],) for t in ts]) for s, ts in turns.items()],
+                                               "source string, turns array<struct<whole:string,own:string,first:boolean>>")
+    numbered = number_within(named, "source", [F.col("hash")], [F.col("hash")], "row")
+    placed = numbered.join(paired.select("source", F.col("turns").cast(TURNS).alias("turns")), "source")
+    return placed.select(
+        *[F.col("kept")[c].alias(c) for c in columns],
+        slot_of(F.floor(F.col("row") / rows), F.col("turns")).alias("mix_slot"), (F.col("row") % rows).cast("int").alias("mix_place"),
     )
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """``docs`` sorted so that reading them from the first file to the last mixes the sources."""
-    mixed = mix_sources(docs.withColumn("_kept", F.struct(*docs.columns)).select("_kept", "doc_id", "source"), weights)
-    return mixed.orderBy("mix_slot", "mix_place").select("_kept.*")
+    mixed = mix_sources(docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source"), weights)
+    return mixed.orderBy("mix_slot", "mix_place").select("document.*")
 
 
 def mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:

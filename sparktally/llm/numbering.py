@@ -28,14 +28,16 @@ def number_by_bucket(df: DataFrame, group: str, bucket: Column, order: Sequence[
     One task numbers a group's rows of one bucket, so buckets must be small; the
     offsets are one small row for each group and bucket. Neither may be null.
     """
-    df = df.withColumn("_bucket", bucket)
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    kept = [c for c in df.columns if c != name]
+    keys = [f"order_{i}" for i in range(len(order))]
+    # The input travels in one column, so no name of its own can clash.
+    rows = df.select(F.struct(*df.columns).alias("kept"), F.col(group).alias("group"), bucket.alias("bucket"), *[c.alias(k) for c, k in zip(order, keys)])
+    before = Window.partitionBy("group").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        df.groupBy(group, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .select(group, "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+        rows.groupBy("group", "bucket")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("group", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
     )
-    place = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
-    numbered = df.withColumn("_place", place).join(offsets, [group, "_bucket"])
-    columns = [F.col(c) for c in df.columns if c not in (name, "_bucket")]
-    return numbered.select(*columns, (F.col("_before") + F.col("_place") - 1).cast("bigint").alias(name))
+    place = F.row_number().over(Window.partitionBy("group", "bucket").orderBy(*keys))
+    numbered = rows.withColumn("place", place).join(offsets, ["group", "bucket"])
+    return numbered.select(*[F.col("kept")[c].alias(c) for c in kept], (F.col("before") + F.col("place") - 1).cast("bigint").alias(name))

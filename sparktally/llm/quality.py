@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .labelled import bounded_sample, is_held_out
+from .labelled import bounded_sample, class_sizes, is_held_out
 
 
 #: The shape of a text: letters become a or A, digits 0, and bytes of letters beyond ASCII a.
@@ -83,11 +83,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 50)
     return beta[:-1] / scale, float(beta[-1])
 
 
-def fit(sample: Sequence[tuple[str, int]], dictionary_bytes: int = 112 * 1024) -> CompressionModel:
+def fit(sample: Sequence[tuple[str, int]], sizes: Mapping[int, int] | None = None, dictionary_bytes: int = 112 * 1024) -> CompressionModel:
     """Learn from (text, label) rows: every other row of a class fills its dictionaries, the rest set the curve.
 
-    With fewer than two rows of a class, every text gets the same score: the
-    share of label 1 among the rows, a half without rows.
+    ``sizes`` tells how many rows each class has in truth, where the sample holds
+    one class more fully than the other. With fewer than two rows of a class,
+    every text gets the same score: the share of label 1 among the rows, a half
+    without rows.
     """
     parts = {y: [t.encode() for t, label in sample if label == y] for y in (1, 0)}
     if min(map(len, parts.values())) < 2:
@@ -104,13 +106,15 @@ def fit(sample: Sequence[tuple[str, int]], dictionary_bytes: int = 112 * 1024) -
     numbers = model.measure()
     rest = [(numbers(t.decode()), float(y)) for y in (0, 1) for t in parts[y][1::2]]
     weights, offset = _logistic(np.array([x for x, _ in rest]), np.array([y for _, y in rest]))
+    if sizes and min(sizes.values()) > 0:
+        offset += math.log(sizes[1] / sizes[0]) - math.log(sum(y for _, y in rest) / sum(1 - y for _, y in rest))
     return replace(model, weights=tuple(weights.tolist()), offset=offset)
 
 
 def fit_documents(docs: DataFrame, labels: DataFrame, rows: int = 2000, total_bytes: int = 8 << 20) -> CompressionModel:
     """Fit on a bounded sample of the labelled documents that aren't held out."""
     teaching = labels.where(~is_held_out())
-    return fit(bounded_sample(docs, teaching, "quality", rows, total_bytes))
+    return fit(bounded_sample(docs, teaching, "quality", rows, total_bytes), class_sizes(docs, teaching, "quality"))
 
 
 def score_quality(docs: DataFrame, model: CompressionModel, text: str = "text", name: str = "score") -> DataFrame:
@@ -125,8 +129,13 @@ def score_quality(docs: DataFrame, model: CompressionModel, text: str = "text",
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``threshold`` or more, with a model fitted on their labels."""
-    return score_quality(docs, fit_documents(docs, labels), name="_quality").where(F.col("_quality") >= threshold).drop("_quality")
+    """The rows of ``docs`` whose text scores ``threshold`` or more, with a model fitted on their labels.
+
+    Every row is judged by its own text: repeated rows stay or go together, and
+    null and empty texts score alike. Without labels every text scores a half.
+    """
+    packed = docs.select(F.struct(*docs.columns).alias("kept"), F.col("text").alias("text"))
+    return score_quality(packed, fit_documents(docs, labels)).where(F.col("score") >= threshold).select("kept.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -76,12 +76,14 @@ def assign_shards_in_order(stored: DataFrame, tree: Tree = TREE, key: str = "doc
     before it was stored is found again in every shard. Tasks number
     ``block_rows`` neighbouring rows at a time.
     """
-    file, row = F.col("_file"), F.col("_row_index")
-    located = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row_index"))
-    placed = with_shard(located.drop("shard", "slot"), "shard", tree, key)
+    columns = [c for c in stored.columns if c not in ("shard", "slot")]
+    file, row = F.col("file"), F.col("row_index")
+    # The input travels in one column, so no name of its own can clash.
+    located = stored.select(F.struct(*stored.columns).alias("kept"), F.col(key).alias("key"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row_index"))
     # part-100000 comes after part-99999: the longer number is the higher one.
     block = F.struct(F.length(F.substring_index(file, "-", 2)).alias("digits"), file.alias("file"), F.floor(row / block_rows).alias("block"))
-    return number_by_bucket(placed, "shard", block, [row], "slot").drop("_file", "_row_index")
+    numbered = number_by_bucket(with_shard(located, "shard", tree, "key"), "shard", block, [row], "slot")
+    return numbered.select(*[F.col("kept")[c].alias(c) for c in columns], "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparktally.llm import chat, decontamination, licenses, mixing, nearest, quality, sharding, simhash, toxicity, warc
@@ -45,18 +46,43 @@ def test_a_changed_weight_moves_rows_only_through_its_subtree(spark):
     assert len(moved) and moved["y"].isin([0, 1]).all()
 
 
-def test_mixing_stays_within_a_block_of_every_target(spark, odd_docs):
-    shares = spark.createDataFrame([("a", 7), ("b", 3), ("c", 2), ("d", 1)], "_source string, _share int")
-    order = [r["_source"] for r in mixing.block_schedule(shares).orderBy("_slot").collect()]
-    assert len(order) == 13
-    for source, share in (("a", 7), ("b", 3), ("c", 2), ("d", 1)):
-        assert all(abs(order[:t].count(source) - t * share / 13) < 1 for t in range(14))
-    mixed = mixing.mix_sources(odd_docs, block_rows=1)
+@pytest.mark.parametrize("weights", [
+    {"a": 2 / 3, "b": 1 / 3}, {"a": 0.7, "b": 0.2999, "c": 0.0001}, {"a": 7, "b": 3, "c": 2, "d": 1}, {s: 1 for s in "abcdefghij"}, {s: i**2 for i, s in enumerate("abcdefghijkl", 1)},
+], ids=str)
+def test_mixing_stays_within_a_block_of_every_target(spark, weights):
+    turns, total, slots = mixing.pairings({f"={s}": w for s, w in weights.items()}), sum(weights.values()), 40_000
+    rows = [(s, [tuple(map(str, t[:2])) + (t[2],) for t in ts]) for s, ts in turns.items()]
+    sources = spark.createDataFrame(rows, "source string, turns array<struct<whole:string,own:string,first:boolean>>")
+    sources = sources.select("source", F.col("turns").cast(mixing.TURNS).alias("turns"))
+    blocks = sources.join(spark.range(slots).withColumnRenamed("id", "block"))
+    placed = blocks.select("source", mixing.slot_of(F.col("block"), F.col("turns")).alias("slot")).where(F.col("slot") < slots).toPandas().sort_values("slot")
+    assert placed["slot"].tolist() == list(range(slots))
+    for source, weight in weights.items():
+        had = np.cumsum(placed["source"].to_numpy() == f"={source}")
+        assert np.abs(had - np.arange(1, slots + 1) * weight / total).max() < mixing.HALVES
+
+
+def test_mixed_rows_follow_their_weights_and_keep_their_columns(spark, odd_docs):
+    docs = spark.range(4000).selectExpr("id as doc_id", "if(id % 4 = 0, 'a', if(id % 4 = 3, 'rest', 'b')) as source")
+    order = mixing.mix_sources(docs, {"a": 2, "b": 1}).orderBy("mix_slot", "mix_place").toPandas()["source"].to_numpy()[:1500]
+    assert np.abs(np.cumsum(order == "a") - np.arange(1, 1501) * 2 / 3).max() < 8 and not (order == "rest").any()
+    mixed = mixing.mix_sources(odd_docs, block_rows=2)
     places = [(r["mix_slot"], r["mix_place"]) for r in mixed.collect()]
     assert len(places) == len(set(places)) == len(ODD)
     assert mixing.in_mixed_order(odd_docs).columns == odd_docs.columns and mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_no_column_of_the_input_is_harmed(spark):
+    """Names that the operators could use themselves come back with their values."""
+    names = ["_place", "_bucket", "_before", "_hash", "_row", "_source", "_quality", "place", "bucket", "before", "group", "rows", "hash", "row", "kept", "key", "file", "row_index", "turns", "score", "order_0", "bytes", "label"]
+    prose = [("a plain sentence about the weather and the town " * 3) + str(i) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2], *[i * 100 + j for j in range(len(names))]) for i, t in enumerate(prose)], "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    want = sorted(tuple(r) for r in docs.collect())
+    for change in (lambda d: corpus_pipeline.shard(spark, materialize(d), ""), sharding.assign_shards, mixing.mix_sources, mixing.in_mixed_order, lambda d: quality.keep_good(d, labels)):
+        assert sorted(tuple(r) for r in change(docs).select(docs.columns).collect()) == want
+
+
 def test_every_shard_keeps_the_mixed_order(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "concat('text ', id) as text", "if(id % 10 < 8, 'large', concat('small', id % 10)) as source")
     order = {r["doc_id"]: (r["mix_slot"], r["mix_place"]) for r in mixing.mix_sources(docs).collect()}
@@ -216,3 +242,15 @@ def test_quality_scores_tell_unseen_junk_from_prose(spark, odd_docs):
     assert min(score(prose()) for _ in range(30)) > 0.5 > max(score(junk()) for _ in range(30))
     assert quality.score_quality(odd_docs, model).where("score between 0 and 1").count() == len(ODD)
     assert quality.fit([]).scorer()("anything") == 0.5
+
+
+def test_quality_scores_follow_the_true_class_balance(spark):
+    """Of texts that look alike, nine in ten are good; the sample holds both classes alike."""
+    rng = random.Random(2)
+    rows = [(i, words(rng, 40), int(i % 10 > 0)) for i in range(3000)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, quality int")
+    model = quality.fit_documents(docs, labels, rows=100)
+    scores = quality.score_quality(docs, model).agg(F.avg("score")).first()[0]
+    assert abs(scores - 0.9) < 0.05
+    assert quality.keep_good(docs.limit(0), labels).count() == 0
