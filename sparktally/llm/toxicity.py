@@ -16,13 +16,6 @@ from .labelled import bounded_sample, is_held_out
 
 WORD = re.compile(r"\w+")
 
-#: Words that name two ways of being toxic; a document labelled toxic that holds one belongs to that category.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "stupid", "moron", "loser", "clown", "fool", "dumb"),
-    "contempt": ("scum", "trash", "worthless", "disgusting", "pathetic", "filth", "vermin"),
-}
-
-
 def traits(text: str | None) -> set[str]:
     """What the models see of a text: its distinct words, and the first 5 and 7 letters of longer ones."""
     words = set(WORD.findall((text or "").lower()))
@@ -83,6 +76,42 @@ def _fit_linear(rows: Sequence[np.ndarray], extra: np.ndarray, y: np.ndarray, n_
     return chosen, beta[: len(chosen)], beta[len(chosen) : -1], float(beta[-1])
 
 
+def _numbered(texts: Sequence[str]) -> tuple[list[np.ndarray], dict[str, int]]:
+    """Each text's traits as sorted numbers, and the numbers of all traits."""
+    numbers: dict[str, int] = {}
+    return [np.unique(np.array([numbers.setdefault(t, len(numbers)) for t in sorted(traits(x))], dtype=int)) for x in texts], numbers
+
+
+def kinds(texts: Sequence[str], labels: Sequence[int], many: int = 2, steps: int = 20) -> dict[str, list[int]]:
+    """Divide the rows with label 1 into ``many`` kinds by what sets them apart from the others: a 0/1 label for each kind.
+
+    Rows are clustered by the direction of their telling traits (spherical
+    k-means); each first centre is the row farthest from those before it. Rows
+    without such traits belong to no kind.
+    """
+    rows, numbers = _numbered(texts)
+    y = np.asarray(labels)
+    toxic, found = np.flatnonzero(y == 1), {f"kind_{i + 1}": [0] * len(texts) for i in range(many)}
+    if not 0 < len(toxic) < len(y):
+        return found
+    chosen = _telling(rows, y, len(numbers), 4.5, 300)
+    x = np.array([np.isin(chosen, r) for r in rows], float).reshape(len(rows), len(chosen))
+    x = x[toxic][:, x[toxic].mean(axis=0) > x[y == 0].mean(axis=0)]
+    told = x.any(axis=1)
+    toxic, x = toxic[told], x[told] / np.linalg.norm(x[told], axis=1, keepdims=True)
+    if len(toxic) < many:
+        return found
+    centres = [x[int(np.argmax(x @ x.sum(axis=0)))]]
+    while len(centres) < many:
+        centres.append(x[int(np.argmin((x @ np.array(centres).T).max(axis=1)))])
+    for _ in range(steps):
+        own = np.argmax(x @ np.array(centres).T, axis=1)
+        centres = [(c := x[own == i].sum(axis=0)) / (np.linalg.norm(c) or 1) for i in range(many)]
+    for row, kind in zip(toxic.tolist(), own.tolist()):
+        found[f"kind_{kind + 1}"][row] = 1
+    return found
+
+
 def fit_chain(texts: Sequence[str], labels: Mapping[str, Sequence[int]], folds: int = 3) -> Chain:
     """Fit one model per category, in the order of ``labels``.
 
@@ -90,8 +119,7 @@ def fit_chain(texts: Sequence[str], labels: Mapping[str, Sequence[int]], folds:
     which had not seen the row (out of fold), as it will meet such ones when it
     scores new texts. Without rows of both classes a category is never predicted.
     """
-    numbers: dict[str, int] = {}
-    rows = [np.unique(np.array([numbers.setdefault(t, len(numbers)) for t in sorted(traits(x))], dtype=int)) for x in texts]
+    rows, numbers = _numbered(texts)
     m, n = len(labels), len(rows)
     fold, earlier = np.arange(n) % folds, np.zeros((n, 0), np.float32)
     offsets, links, table = np.full(m, -30.0), np.zeros((m, m)), np.zeros((len(numbers), m))
@@ -114,10 +142,10 @@ def fit_chain(texts: Sequence[str], labels: Mapping[str, Sequence[int]], folds:
 
 
 def fit_documents(docs: DataFrame, labels: DataFrame, rows: int = 3000, total_bytes: int = 12 << 20) -> Chain:
-    """Fit on a bounded sample of the labelled documents: the categories of CATEGORY_WORDS, then ``toxic`` as labelled."""
+    """Fit on a bounded sample of the labelled documents: kinds of toxic text found in the sample, then ``toxic`` as labelled."""
     sample = bounded_sample(docs, labels.where(~is_held_out()), "toxic", rows, total_bytes)
-    found = {name: [int(y == 1 and not traits(t).isdisjoint(words)) for t, y in sample] for name, words in CATEGORY_WORDS.items()}
-    return fit_chain([t for t, _ in sample], found | {"toxic": [y for _, y in sample]})
+    texts, toxic = [t for t, _ in sample], [y for _, y in sample]
+    return fit_chain(texts, kinds(texts, toxic) | {"toxic": toxic})
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text") -> DataFrame:
@@ -129,9 +157,9 @@ def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text") -> DataFra
         for texts in batches:
             yield pd.DataFrame([chain.probabilities(t) for t in texts], columns=list(chain.categories), dtype=float)
 
-    kept = [F.col(c) for c in docs.columns if c not in chain.categories]
-    scores = docs.select(*kept, scored(F.col(text)).alias("_scores"))
-    return scores.select(*kept, *[F.col("_scores")[c].alias(c) for c in chain.categories])
+    scores = docs.select(F.struct(*docs.columns).alias("kept"), scored(F.col(text)).alias("scores"))
+    kept = [F.col("kept")[c].alias(c) for c in docs.columns if c not in chain.categories]
+    return scores.select(*kept, *[F.col("scores")[c].alias(c) for c in chain.categories])
 
 
 def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
