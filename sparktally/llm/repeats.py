@@ -24,7 +24,7 @@ from .words import WordHashes, sequence_hashes, split_words
 
 WINDOW = 13
 ANCHOR = 7
-FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # of the two hashes that make a window's 128-bit key
+FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # of the two hashes that make a window's key
 LOW, MARK = 0xFFFFFFFF, 0x7FFFFFFF
 ROWS = 1 << 19  # windows that a task hands on at a time
 
@@ -62,11 +62,11 @@ def _signatures(docs: DataFrame, kind: str, window: int, anchor: int) -> DataFra
 
 
 def _windows(docs: DataFrame, kind: str, window: int, anchor: int) -> DataFrame:
-    """(k, place, h1, h2, sides): the windows of each text ``t`` whose anchors' numbers lie in its ``ranges``.
+    """(k, place, h1, h2, after): the windows of each text ``t`` whose anchors' numbers lie in its ``ranges``.
 
     ``place`` holds the text's checksum above the number of the first word, so
-    texts that share a key keep apart. ``sides`` holds 32 bits of the word before
-    the window and 32 of the one after it, 0 at the ends of the text.
+    texts that share a key keep apart. ``h1`` and ``h2`` are 96 bits of the
+    window's hash, ``after`` 31 bits of the word after it, -1 at the text's end.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -79,12 +79,10 @@ def _windows(docs: DataFrame, kind: str, window: int, anchor: int) -> DataFrame:
                 np.add.at(wanted, firsts, 1)
                 np.add.at(wanted, np.asarray(lasts) + 1, -1)
                 at = np.flatnonzero(np.cumsum(wanted)[number] > 0)
-                side = np.concatenate(([0], (words >> np.uint64(32)) | np.uint64(1), [0])).astype(np.uint64)
+                after = np.append((words >> np.uint64(33)).view(np.int64), -1)
                 keys += [k] * len(at)
-                parts.append(np.stack([
-                    (mark << 32) + at, *[sequence_hashes(words, window, f)[at].view(np.int64) for f in FACTORS],
-                    ((side[at] << np.uint64(32)) | side[at + window + 1]).view(np.int64),
-                ]))
+                h1, h2 = (sequence_hashes(words, window, f)[at].view(np.int64) for f in FACTORS)
+                parts.append(np.stack([(mark << 32) + at, h1, h2 >> 32, after[at + window]]))
                 size += len(at)
                 if size > ROWS:
                     yield rows_of(keys, parts)
@@ -93,16 +91,18 @@ def _windows(docs: DataFrame, kind: str, window: int, anchor: int) -> DataFrame:
                 yield rows_of(keys, parts)
 
     def rows_of(keys: list, parts: list[np.ndarray]) -> pd.DataFrame:
-        place, h1, h2, sides = np.concatenate(parts, axis=1)
-        return pd.DataFrame({"k": keys, "place": place, "h1": h1, "h2": h2, "sides": sides})
+        place, h1, h2, after = np.concatenate(parts, axis=1)
+        return pd.DataFrame({"k": keys, "place": place, "h1": h1, "h2": h2.astype(np.int32), "after": after.astype(np.int32)})
 
-    return docs.mapInPandas(run, f"k {kind}, place long, h1 long, h2 long, sides long")
+    return docs.mapInPandas(run, f"k {kind}, place long, h1 long, h2 int, after int")
 
 
 def _ranges_to_search(signatures: DataFrame) -> DataFrame:
     """(k, mark, firsts, lasts): the ranges of each text's anchors that documents with other keys hold, too."""
     anchors = signatures.select("k", "mark", F.posexplode("anchors").alias("i", "anchor"))
     shared = anchors.groupBy("anchor").agg(F.min("k").alias("low"), F.max("k").alias("high")).where("low <> high").select("anchor")
+    # Stored, so that adaptive execution can split the join at an anchor that very many texts hold.
+    shared = materialize(shared, "repeat_anchors")
     rank = F.dense_rank().over(Window.partitionBy("k", "mark").orderBy("i"))
     runs = anchors.join(shared, "anchor", "left_semi").select("k", "mark", "i", (F.col("i") - rank).alias("run"))
     ranges = runs.groupBy("k", "mark", "run").agg(F.min("i").alias("first"), F.max("i").alias("last"))
@@ -115,22 +115,17 @@ def _path_ends(windows: DataFrame) -> DataFrame:
     """(h1, h2, source, path, offset, head, tail): the first and the last edge of every unbranched path of shared edges.
 
     An edge lies at the first document that holds it. It continues the edge
-    before it there if all documents agree on the word that follows the one and
-    on the word that precedes the other: then both have the same occurrences,
-    one word apart.
+    before it there if that one is always followed by the same word, and both
+    occur equally often: then every document has them one word apart.
     """
     edges = windows.groupBy("h1", "h2").agg(
         F.min("k").alias("source"), F.max("k").alias("other"), F.min_by("place", "k").alias("place"),
-        F.bit_and("sides").alias("all"), F.bit_or("sides").alias("any"),
+        F.count(F.lit(1)).alias("n"), F.min("after").alias("after"), F.max("after").alias("last_after"),
     ).where("source <> other")
-    low, high = (lambda c: F.col(c).bitwiseAND(F.lit(LOW))), (lambda c: F.shiftrightunsigned(F.col(c), 32))
-    edges = edges.select(
-        "h1", "h2", "source", "place",
-        ((low("all") == low("any")) & (low("all") != 0)).alias("leads_on"), ((high("all") == high("any")) & (high("all") != 0)).alias("led_to"),
-    )
     along = Window.partitionBy("source").orderBy("place")
-    follows = F.col("led_to") & F.lag("leads_on", 1, False).over(along) & (F.lag("place", 1, -2).over(along) + 1 == F.col("place"))
-    steps = edges.withColumn("head", ~follows)
+    leads = F.when((F.col("after") == F.col("last_after")) & (F.col("after") >= 0), F.struct(F.col("place") + 1, "n"))
+    follows = F.lag(leads).over(along) == F.struct("place", "n")
+    steps = edges.withColumn("head", ~F.coalesce(follows, F.lit(False)))
     path = F.last(F.when(F.col("head"), F.col("place")), ignorenulls=True).over(along)
     steps = steps.select("*", path.alias("path"), F.lead("head", 1, True).over(along).alias("tail"))
     return steps.where("head or tail").select("h1", "h2", "source", "path", (F.col("place") - F.col("path")).alias("offset"), "head", "tail")
