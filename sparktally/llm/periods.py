@@ -49,7 +49,10 @@ def _solve_tile(words: np.ndarray, at: int, base: int) -> Iterator[tuple[int, in
         if q >= base and z[q] >= q and reach < 2 * q:
             back = min(2 * base, at)
             differ = np.flatnonzero(words[at - back : at] != words[at - back + q : at + q])
-            yield at - back + (int(differ[-1]) + 1 if len(differ) else 0), at + q + z[q], q
+            start, end = at - back + (int(differ[-1]) + 1 if len(differ) else 0), at + q + z[q]
+            # A stretch that ends inside the tile on both sides is whole, and may be too short.
+            if end - start >= max(LEAST_WORDS, LEAST_PERIODS * q) or not len(differ) or end == at + 6 * base:
+                yield start, end, q
         reach = max(reach, q + z[q])
 
 
