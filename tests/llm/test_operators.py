@@ -233,6 +233,35 @@ def test_licence_places_and_labels(spark, odd_docs):
     assert licenses.scan_licenses(odd_docs).count() == len(ODD) and licenses.scan_licenses(odd_docs.limit(0)).count() == 0
 
 
+def test_licence_headers_are_found_by_their_rare_words(spark):
+    """Headers as they stand in source files, with comment signs and line breaks; and texts that only share words with them."""
+    headers = {
+        "gpl-3": """# Frob is free software: you can redistribute it and/or modify
+            # it under the terms of the GNU General Public License as published by
+            # the Free Software Foundation, either version 3 of the License, or
+            # (at your option) any later version.""",
+        "gpl-2": """ * This file is free software; you can redistribute it and/or modify it
+            * under the terms of the GNU General Public License as published by the Free
+            * Software Foundation; either version 2 of the License, or
+            * (at your option) any later version.""",
+        "bsd": """// Copyright (c) 1999 A. Person. Redistribution and use in source and binary forms, with or
+            // without modification, are permitted provided that the following conditions are met:
+            // 1. Redistributions of source code must retain the above copyright notice""",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "agpl-3": "<!-- you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation -->",
+        "cc-by-sa": "The text is licensed under the Creative Commons Attribution-ShareAlike licence.",
+    }
+    rng = random.Random(4)
+    rows = [(i, f"{words(rng, 50)} {text} {words(rng, 300)}") for i, text in enumerate(headers.values())]
+    shared = " ".join(headers.values()).split()
+    rows += [(100 + i, " ".join(rng.choice(shared) if rng.random() < 0.3 else "other" for _ in range(200))) for i in range(30)]
+    rows += [(200 + i, words(rng, 200) + " the public may use this software under any version of the rules") for i in range(100)]
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(headers))] == list(headers)
+    assert not any(label for i, label in found.items() if i >= 100)
+
+
 def test_quality_scores_tell_unseen_junk_from_prose(spark, odd_docs):
     rng = random.Random(4)
     prose = lambda: " ".join(rng.choice(["the", "river", "ran", "past", "old", "mills", "and", "quiet", "fields."]) for _ in range(80))
