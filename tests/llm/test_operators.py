@@ -248,7 +248,7 @@ def test_licence_headers_are_found_by_their_rare_words(spark):
             // without modification, are permitted provided that the following conditions are met:
             // 1. Redistributions of source code must retain the above copyright notice""",
         "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed",
-        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
         "agpl-3": "<!-- you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation -->",
         "cc-by-sa": "The text is licensed under the Creative Commons Attribution-ShareAlike licence.",
     }
