@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,10 @@ from .components import smallest_reachable
 
 #: (first bit, bits, radius): fingerprints within 4 bits differ by at most 1, 1 or 0 bits in one of these segments.
 SEGMENTS = ((0, 21, 1), (21, 21, 1), (42, 22, 0))
+#: The same guarantee from wider segments: 13 times the lookups, but 2,000 times fewer matches by chance.
+WIDE_SEGMENTS = ((0, 32, 2), (32, 32, 1))
+#: From this many fingerprints on, chance matches in the narrow segments cost more than the wide segments' lookups.
+MANY = 1 << 24
 
 
 def simhash(text: str | None, words: int = 4) -> int:
@@ -57,25 +62,29 @@ def _segment(fingerprint: Column, first: int, bits: int) -> Column:
     return F.shiftrightunsigned(fingerprint, first).bitwiseAND(F.lit((1 << bits) - 1))
 
 
+def _half_ball(segment: int, own: Column, bits: int, radius: int) -> Column:
+    """The values within ``radius`` bits of ``own`` whose lowest differing bit is 0 there, and ``own`` itself."""
+    flips = [sum(1 << b for b in chosen) for k in range(radius + 1) for chosen in combinations(range(bits), k)]
+    masks = F.array(*[F.struct(F.lit(m).cast("long").alias("bits"), F.lit(m & -m).cast("long").alias("lowest")) for m in flips])
+    free = F.filter(masks, lambda m: own.bitwiseAND(m["lowest"]) == 0)
+    return F.transform(free, lambda m: F.struct(F.lit(segment).alias("segment"), own.bitwiseXOR(m["bits"]).alias("value")))
+
+
 def close_pairs(prints: DataFrame, distance: int = 4, segments: Sequence[tuple[int, int, int]] = SEGMENTS) -> DataFrame:
     """Pairs (a, b) of the distinct ``fingerprint`` values that differ in at most ``distance`` bits.
 
     Every fingerprint stands in one table per segment, under that segment's
     value, and looks up the small Hamming ball around its own values. Two values
-    that differ in one bit are found from the side whose bit is 0, so half a
-    ball is enough. Matches count after their whole distance is checked.
+    that differ are found from the side whose lowest differing bit is 0, so half
+    a ball is enough. Matches count after their whole distance is checked.
     """
-    if sum(r + 1 for _, _, r in segments) <= distance or any(r > 1 for _, _, r in segments):
-        raise ValueError("the segments' radii (0 or 1) must add up to more than the distance less their number")
+    if sum(r + 1 for _, _, r in segments) <= distance:
+        raise ValueError("the segments' radii must add up to more than the distance less their number")
     f = F.col("fingerprint")
     entries = F.array(*[F.struct(F.lit(i).alias("segment"), _segment(f, a, n).alias("value")) for i, (a, n, _) in enumerate(segments)])
-    balls = []
-    for i, (a, n, radius) in enumerate(segments):
-        own = _segment(f, a, n)
-        flips = [F.when(own.bitwiseAND(F.lit(1 << b)) == 0, own.bitwiseOR(F.lit(1 << b))) for b in range(n if radius else 0)]
-        balls += [F.struct(F.lit(i).alias("segment"), v.alias("value")) for v in (own, *flips)]
+    balls = [_half_ball(i, _segment(f, a, n), n, radius) for i, (a, n, radius) in enumerate(segments)]
     table = prints.select(f.alias("a"), F.inline(entries))
-    lookups = prints.select(f.alias("b"), F.inline(F.array(*balls))).where("value is not null")
+    lookups = prints.select(f.alias("b"), F.inline(F.concat(*balls)))
     differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     # Equal segment values find a pair from both sides; one is enough.
     once = (F.col("a") < F.col("b")) | (F.get(F.array(*[_segment(F.col("a"), x, n) for x, n, _ in segments]), F.col("segment"))
@@ -93,7 +102,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, key: str
     """
     prints = materialize(fingerprints(docs, words, key, text), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprint_nodes")
-    member = smallest_reachable(close_pairs(nodes.select("fingerprint"), distance))
+    segments = SEGMENTS if nodes.count() < MANY else WIDE_SEGMENTS
+    member = smallest_reachable(close_pairs(nodes.select("fingerprint"), distance, segments))
     labelled = nodes.join(member.select(F.col("a").alias("fingerprint"), F.col("b").alias("root")), "fingerprint", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))

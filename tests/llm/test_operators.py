@@ -107,9 +107,10 @@ def test_simhash_links_equal_brute_force(spark, odd_docs):
                 q ^= 1 << b
             prints.append(q)
     signed = [int(np.uint64(p).view(np.int64)) for p in set(prints)]
-    found = simhash.close_pairs(spark.createDataFrame([(p,) for p in signed], "fingerprint long"))
-    want = {frozenset((a, b)) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 4}
-    assert {frozenset((r["a"], r["b"])) for r in found.collect()} == want
+    want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 4}
+    for segments in (simhash.SEGMENTS, simhash.WIDE_SEGMENTS):
+        found = simhash.close_pairs(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), 4, segments)
+        assert {tuple(sorted((r["a"], r["b"]))) for r in found.collect()} == want
     groups = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(odd_docs).collect()}
     assert groups[4] == 3 and groups[2] == 1 and groups[7] == 7
     assert sorted(r["doc_id"] for r in simhash.keep_one_of_each(odd_docs).where("doc_id is not null").collect()) == [1, 3, 7]
