@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -123,7 +124,7 @@ def fit_index(sample: np.ndarray, lists: int, k: int = 5, replicas: int = 4, fil
 
 def _filed(vectors: DataFrame, index: Index, searching: bool) -> DataFrame:
     """(rep, embedding, list): a row for each list that a vector is filed in or searches."""
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<long>")
     def chosen(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([n for at in range(0, len(batch), 256) for n in index.lists(_unit(np.stack(batch.iloc[at : at + 256])), searching)])
@@ -131,6 +132,41 @@ def _filed(vectors: DataFrame, index: Index, searching: bool) -> DataFrame:
     return vectors.select("rep", "embedding", F.explode(chosen("embedding")).alias("list"))
 
 
+def _refined(filed: DataFrame, searching: DataFrame, most: int, k: int, list_rows: int, sample_rows: int, task_rows: int = 20_000) -> tuple[DataFrame, DataFrame]:
+    """File and search the rows of every list anew by an index of its own, of up to ``most`` smaller lists.
+
+    A list's index is fitted in one task, on about ``sample_rows`` of its rows;
+    it then travels to that list's rows, ``task_rows`` at a time.
+    """
+    filed = materialize(filed, "lists")
+    sizes = filed.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
+    share = F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) / (1 << 30)
+    sample = filed.join(sizes, "list").where(share * F.col("size") < sample_rows)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        lists = int(np.clip(rows["size"].iat[0] // list_rows, 1, most))
+        index = fit_index(_unit(np.stack(rows["embedding"])), lists, k)
+        return pd.DataFrame({"list": rows["list"].iloc[:1], "index": [pickle.dumps(index)]})
+
+    indexes = materialize(sample.groupBy("list").applyInPandas(fit, "list long, index binary"), "indexes")
+
+    def deal(rows: DataFrame, search: bool) -> DataFrame:
+        def choose(there: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+            if not len(there) or not len(own):
+                return there[["rep", "embedding", "list"]].iloc[:0].assign(inner=[])
+            index = pickle.loads(own["index"].iat[0])
+            inner = [n for at in range(0, len(there), 256) for n in index.lists(_unit(np.stack(there["embedding"].iloc[at : at + 256])), search)]
+            return there[["rep", "embedding", "list"]].assign(inner=inner)
+
+        rows, parts = _split(rows, "part", task_rows)
+        own = indexes.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        schema = f"rep {rows.schema['rep'].dataType.simpleString()}, embedding {rows.schema['embedding'].dataType.simpleString()}, list long, inner array<long>"
+        dealt = rows.groupBy("list", "part").cogroup(own.groupBy("list", "part")).applyInPandas(choose, schema)
+        return dealt.withColumn("inner", F.explode("inner")).select("rep", "embedding", (F.col("list") * most + F.col("inner")).alias("list"))
+
+    return deal(filed, False), deal(searching, True)
+
+
 def _split(rows: DataFrame, name: str, most: int) -> tuple[DataFrame, DataFrame]:
     """Deal each list's rows into parts of about ``most`` rows: (rows with ``name``, parts per list)."""
     parts = rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias(f"{name}s"))
@@ -145,8 +181,10 @@ def nearest_neighbours(
 
     ``queries`` holds keys of ``vectors``. Equal vectors are filed once, with
     their k + 1 smallest keys: no answer needs more of them. The index is fitted
-    on ``sample_rows`` distinct vectors in a hash order and holds every vector;
-    lists are cut into cells of about ``cell_rows`` by ``cell_rows``, so that no task
+    on ``sample_rows`` distinct vectors in a hash order and holds every vector.
+    Lists that come out longer than a few times ``list_rows`` get an index of
+    their own, level by level, so that lists stay as short in larger tables;
+    they are cut into cells of about ``cell_rows`` by ``cell_rows``, so that no task
     meets a whole list. Ties go to the smaller key. Vectors that are null, all
     zeros, or have a null or non-finite component take no part, and neither do
     those whose length isn't the most common one. Repeated keys with one vector
@@ -164,10 +202,16 @@ def nearest_neighbours(
     if not n:
         return asked.select("query_id", F.lit(0).alias("rank"), F.col("query_id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
     sample = distinct.select("embedding").orderBy(F.xxhash64("rep"), "rep").limit(sample_rows).toPandas()["embedding"]
-    index = fit_index(_unit(np.stack(sample)), max(1, min(n // list_rows, sample_rows // 8)), k)
-
-    filed, parts = _split(_filed(distinct, index, False), "part", cell_rows)
-    searching, rounds = _split(_filed(distinct.join(asked.select("rep").distinct(), "rep"), index, True), "round", cell_rows)
+    most = sample_rows // 8
+    lists = max(1, min(n // list_rows, most))
+    index = fit_index(_unit(np.stack(sample)), lists, k)
+    filed, searching = _filed(distinct, index, False), _filed(distinct.join(asked.select("rep").distinct(), "rep"), index, True)
+    while n > 4 * list_rows * lists:
+        filed, searching = _refined(filed, searching, most, k, list_rows, sample_rows)
+        lists *= most
+
+    filed, parts = _split(filed, "part", cell_rows)
+    searching, rounds = _split(searching, "round", cell_rows)
     filed = filed.join(rounds, "list").withColumn("round", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
     searching = searching.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, run_dir
 from ..sources.tables import read_table
+from .components import smallest_reachable
 
 END = "\r\n"
 RECORD = (
-    "record_id string, type string, concurrent_to string, refers_to string, target_uri string, date string, "
+    "record_id string, type string, concurrent_to array<string>, refers_to string, target_uri string, date string, "
     "fields map<string,string>, payload_bytes long, payload_digest string, payload binary"
 )
 
@@ -81,11 +82,12 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def _header(stream: io.BufferedIOBase) -> dict[str, str]:
-    """Header fields up to the empty line, names in lower case."""
+    """Header fields up to the empty line, names in lower case. Concurrent records may be named in several fields; spaces join them."""
     fields = {}
     while (line := stream.readline()).strip():
         name, _, value = line.decode("utf-8", "replace").partition(":")
-        fields[name.strip().lower()] = value.strip()
+        name, value = name.strip().lower(), value.strip()
+        fields[name] = f"{fields[name]} {value}" if name == "warc-concurrent-to" and name in fields else value
     return fields
 
 
@@ -107,13 +109,13 @@ def parse_archive(content: bytes, with_payload: bool = True) -> Iterator[tuple]:
         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
         if kind == "revisit":  # says what the payload was, without holding it
             size, digest = int(fields.get("content-length", 0)), re.sub("^sha256:", "", head.get("warc-payload-digest", ""))
-        yield (head.get("warc-record-id"), kind, head.get("warc-concurrent-to"), head.get("warc-refers-to"), head.get("warc-target-uri"),
+        yield (head.get("warc-record-id"), kind, head.get("warc-concurrent-to", "").split(), head.get("warc-refers-to"), head.get("warc-target-uri"),
                head.get("warc-date"), fields, size, digest, payload if with_payload else None)
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True, batch_bytes: int = 16 << 20) -> DataFrame:
     """One row per record of the WARC files under ``path``; each file is read by one task."""
-    names = [f.split()[0] for f in RECORD.replace("map<string,string>", "map").split(", ")]
+    names = [f.split()[0] for f in RECORD.split(", ")]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
@@ -134,13 +136,26 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True, batc
 def assemble(records: DataFrame) -> DataFrame:
     """One row per capture: structs ``request``, ``response`` (or what revisits one) and ``metadata``.
 
-    Records join the one that they are concurrent to. A part that no record
-    gives is null, so records without a response are captures too.
+    Records that reach each other over concurrent-to identifiers are one capture,
+    be it through a shared response, a chain or mutual links; an identifier that
+    no record has links those that name it. Of several records of one kind the
+    one with the smallest identifier stands, and repeated records count once. A
+    part that no record gives is null, so records without a response are captures
+    too. The records are read several times: store them first if that is slow.
     """
     def part(*kinds: str) -> Column:
-        return F.first(F.when(F.col("type").isin(*kinds), F.struct(*[c for c in records.columns if c != "concurrent_to"])), ignorenulls=True)
-
-    return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
+        whole = F.struct(*[c for c in records.columns if c != "concurrent_to"])
+        return F.min_by(whole, F.when(F.col("type").isin(*kinds), F.col("record_id")))
+
+    # Most records name one response that names none, so that its identifier already is the capture's.
+    # Only where a named record names others, or a record names several, do captures have to be joined.
+    hub = F.coalesce(F.get("concurrent_to", F.lit(0)), "record_id")
+    naming = records.where(F.size("concurrent_to") > 0).select("record_id", "concurrent_to")
+    named = naming.select(F.explode("concurrent_to").alias("record_id")).distinct()
+    onward = naming.join(named, "record_id", "left_semi").select(F.col("record_id").alias("a"), hub.alias("b"))
+    beside = naming.where(F.size("concurrent_to") > 1).select(hub.alias("a"), F.explode("concurrent_to").alias("b"))
+    joined = smallest_reachable(onward.union(beside)).select(F.col("a").alias("_hub"), F.col("b").alias("_first"))
+    return records.withColumn("_hub", hub).join(joined, "_hub", "left").groupBy(F.coalesce("_first", "_hub").alias("capture_id")).agg(
         part("request").alias("request"), part("response", "revisit", "resource").alias("response"), part("metadata").alias("metadata")
     )
 
@@ -149,11 +164,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and say what each page's capture holds."""
     path = run_dir(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
-    captures = assemble(read_records(spark, path, with_payload=False)).select(
-        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "capture_id", F.col("response.payload_bytes").alias("payload_bytes"),
+    captures = assemble(materialize(read_records(spark, path, with_payload=False), "records")).select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), F.col("response.record_id").alias("record_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("_to"),
         F.col("response.target_uri").alias("url"),
     )
     captures = materialize(captures, "captures")
-    named = captures.where("record_type = 'response'").select(F.col("capture_id").alias("_to"), F.col("page_id").alias("refers_to"))
+    named = captures.where("record_type = 'response'").select(F.col("record_id").alias("_to"), F.col("page_id").alias("refers_to"))
     return captures.join(named, "_to", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -181,6 +181,23 @@ def test_archives_read_back(spark, scratch):
         assert (found[k]["response"]["payload_bytes"], found[k]["response"]["payload_digest"]) == (len(data), hashlib.sha256(data).hexdigest())
 
 
+def test_chained_and_mutual_records_are_one_capture(spark, scratch):
+    # Made-up records: a chain, a pair that name each other, one that names two, one that names a missing record, one alone.
+    told = [("a1", "request", []), ("a2", "response", ["a1"]), ("a3", "metadata", ["a2"]), ("b1", "request", ["b2"]), ("b2", "response", ["b1"]),
+            ("c1", "response", []), ("c2", "request", []), ("c3", "metadata", ["c1", "c2"]), ("d1", "metadata", ["d0"]), ("d2", "request", ["d0"]), ("e1", "response", [])]
+    text = "".join(
+        f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n" + "".join(f"WARC-Concurrent-To: {n}\r\n" for n in names) + "Content-Length: 2\r\n\r\nok\r\n\r\n"
+        for name, kind, names in told + told[:2]
+    )
+    with open(f"{scratch}/made.warc", "w", newline="") as file:
+        file.write(text)
+    found = warc.assemble(warc.read_records(spark, scratch)).select("request.record_id", "response.record_id", "metadata.record_id").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("a1", "a2", "a3"), ("b1", "b2", None), ("c2", "c1", "c3"), ("d2", None, "d1"), (None, "e1", None)], key=str
+    )
+    assert warc.assemble(spark.createDataFrame([], warc.RECORD)).count() == 0
+
+
 def test_chat_events_fold_and_read_back(spark):
     hard = "\\### a: </turn>\n### b: #### \\\\ <\\/turn>"
     events = [(1, 0, 0, "user", "delta", "typo"), (1, 1, 0, "user", "edit", hard), (1, 2, 1, "assistant", "delta", "draft"), (1, 3, 1, "assistant", "regenerate", None),
@@ -210,6 +227,21 @@ def test_neighbours_equal_brute_force_on_few_vectors(spark):
     assert nearest.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_lists_of_lists_find_neighbours_too(spark):
+    rng = np.random.default_rng(5)
+    middles = rng.standard_normal((300, 12))
+    points = (middles[rng.integers(0, 300, 12_000)] + 0.4 * rng.standard_normal((12_000, 12))).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>").repartition(8)
+    found = nearest.nearest_neighbours(table, table.where("vec_id % 50 = 0"), list_rows=40, sample_rows=480).toPandas()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    hits = 0
+    for q, rows in found.groupby("query_id"):
+        likeness = unit @ unit[q]
+        likeness[q] = -2
+        hits += len(set(rows["vec_id"]) & set(np.argsort(-likeness)[:5].tolist()))
+    assert hits >= 0.9 * 5 * 240 and len(found) == 5 * 240
+
+
 def test_toxicity_chain_on_unseen_rows(spark, odd_docs):
     rng = random.Random(1)
     def rows(n):
