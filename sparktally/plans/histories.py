@@ -54,15 +54,16 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("cohort_month", "months_since", size.alias("cohort_size"), "n_users")
 
 
-def _hire_day() -> Column:
-    day = F.col("hire_date")
+def calendar_day(column: str) -> Column:
+    """The date of text written YYYY-MM-DD or DD/MM/YYYY; null for other text and days that don't exist."""
+    day = F.col(column)
     return F.when(day.rlike(ISO_DATE), F.try_to_date(day, "yyyy-MM-dd")).when(day.rlike(DAY_FIRST_DATE), F.try_to_date(day, "dd/MM/yyyy"))
 
 
 def hires(emp: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(emp_no, dept_no, day) of the rows that say who joined what when, and the other rows with their ``reason``."""
     reason = F.when(F.col("emp_no").isNull(), "no employee number").when(F.col("dept_no").isNull(), "no department")
-    checked = emp.withColumn("_day", _hire_day())
+    checked = emp.withColumn("_day", calendar_day("hire_date"))
     checked = checked.withColumn("reason", reason.when(F.col("_day").isNull(), "no such hire date"))
     usable = checked.where("reason is null").select("emp_no", "dept_no", F.col("_day").alias("day"))
     return usable, checked.where("reason is not null").drop("_day")
