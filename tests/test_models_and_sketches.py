@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from sparktally.operators.similarity import nearest_neighbours, pair_statistics
+from sparktally.operators.similarity import best_partners, nearest_movies, nearest_neighbours, pair_statistics, squared_cosine
 from sparktally.plans import movies, ratings, recommend, text
 from sparktally.sources.tables import read_table
 
@@ -47,6 +47,18 @@ def test_movie_similarity_matches_exact_arithmetic(spark, request, dataset, piec
     assert {(r.movie_id, r.rank): (r.neighbor_id, r.n_common) for r in rows} == _exact_neighbours(current)
 
 
+@pytest.mark.parametrize("block_rows", [4_000_000, 2_000])
+def test_nearest_movies_are_found_without_listing_all_pairs(spark, sf001, block_rows):
+    cat = movies.catalogue(read_table(spark, sf001, "movie_lines"))
+    current = movies.latest_ratings(read_table(spark, sf001, "ratings")).join(cat.select("movie_id"), "movie_id", "left_semi")
+    rows = nearest_movies(current, block_rows=block_rows).collect()
+    assert {(r.movie_id, r.rank): (r.neighbor_id, r.n_common) for r in rows} == _exact_neighbours(current)
+    # One user with 2,000 movies and another with the same ones make two million pairs, of which few are kept.
+    twins = spark.range(4000).selectExpr("id % 2 AS user_id", "id div 2 AS movie_id", "4.0D AS rating")
+    kept = best_partners(twins, 10, squared_cosine)
+    assert kept.count() <= 2000 * 10 * 8 and kept.where("neighbor_id < 10 and movie_id >= 10").count() == 1990 * 10
+
+
 def test_rating_model_beats_or_matches_movie_mean(spark, sf001):
     predicted, report = recommend.rating_predictions(read_table(spark, sf001, "ratings"))
     assert report["test_rmse"] <= report["baseline_rmse"] + 1e-12
