@@ -32,6 +32,8 @@ def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings in sittings, which end with more than 30 minutes without a rating."""
     rows = read_table(spark, data_dir, "ratings").where(F.col("rated_at").isNotNull())
     moments = rows.groupBy("user_id", "rated_at", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Few bytes become many sorted and grouped rows in memory, so these partitions are not merged by their bytes.
+    moments = moments.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
     in_order = Window.partitionBy("user_id").orderBy("rated_at")
     pause = F.unix_micros("rated_at") - F.unix_micros(F.lag("rated_at").over(in_order))
     begins = moments.withColumn("_begins", (F.coalesce(pause, F.lit(0)) > SESSION_GAP_MICROS).cast("int"))
