@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_SECONDS = 3600
+# Half a year: most keys have several facts in a slice, and the busiest key is still spread over many tasks.
+SLICE_SECONDS = 180 * 86_400
 
 
 def totals_as_of(
@@ -19,7 +20,7 @@ def totals_as_of(
     Facts of one instant combine inside tasks first. A key's time line is cut
     into slices of ``slice_seconds``: one task sums up within a slice, and the
     totals of all earlier slices, at most one small row for each key and slice,
-    are added. So a key that holds a third of all facts is spread over its hours.
+    are added. So a key that holds a third of all facts is spread over its slices.
     """
     names = list(sums)
     instants = facts.groupBy(F.col(key).alias("_key"), F.col(arrived).alias("_at")).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
@@ -27,11 +28,15 @@ def totals_as_of(
     wanted = moments.select(
         F.col(key).alias("_key"), F.col(at).alias("_at"), *[F.lit(0).cast(kinds[n]).alias(n) for n in names], F.struct(*moments.columns).alias("_row")
     )
-    line = wanted.unionByName(instants, allowMissingColumns=True).withColumn("_slice", F.floor(F.unix_micros("_at") / (slice_seconds * 1_000_000)))
+    in_slices = lambda df: df.withColumn("_slice", F.floor(F.unix_micros("_at") / (slice_seconds * 1_000_000)))
+    line = in_slices(wanted.unionByName(instants, allowMissingColumns=True))
     # Moments come before facts of their own instant.
     within = Window.partitionBy("_key", "_slice").orderBy("_at", F.col("_row").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = line.groupBy("_key", "_slice").agg(*[F.sum(n).alias(n) for n in names]).select(
+    # Slice totals need no instants: they combine inside tasks, straight from the facts.
+    plain = facts.select(F.col(key).alias("_key"), F.col(arrived).alias("_at"), *[F.col(c).cast(kinds[n]).alias(n) for n, c in sums.items()])
+    totals = in_slices(wanted.drop("_row").unionByName(plain))
+    before = totals.groupBy("_key", "_slice").agg(*[F.sum(n).alias(n) for n in names]).select(
         "_key", "_slice", *[F.sum(n).over(earlier).alias(f"_before_{i}") for i, n in enumerate(names)]
     )
     summed = line.select("_key", "_slice", "_row", *[F.sum(n).over(within).alias(n) for n in names]).where("_row is not null")

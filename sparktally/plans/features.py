@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ratings import exact_sum, latest_per_user_movie, mean_of, usable_rating
+from ..functions.ratings import latest_per_user_movie, mean_of, usable_rating
 from ..operators.asof import totals_as_of
 from ..session import materialize
 from ..sources.tables import read_table
@@ -18,10 +20,13 @@ def features_as_of(ratings: DataFrame) -> DataFrame:
     """
     usable = ratings.where(usable_rating())
     features = materialize(latest_per_user_movie(usable).select("user_id", "movie_id", "rating", "rated_at"), "current_ratings")
+    # Ratings are summed in half steps: exact, and whole numbers are a third as wide as decimals.
+    facts = usable.select("user_id", "movie_id", "loaded_at", F.lit(1).cast("bigint").alias("_n"), (F.col("rating") * 2).cast("bigint").alias("_sum"))
     for name in ("movie", "user"):
-        facts = usable.groupBy(f"{name}_id", "loaded_at").agg(F.count(F.lit(1)).alias("_n"), exact_sum().alias("_sum"))
-        features = totals_as_of(features, facts, f"{name}_id", "rated_at", "loaded_at", {f"{name}_n": "_n", f"{name}_sum": "_sum"})
-    means = [c for name in ("movie", "user") for c in (F.col(f"{name}_n"), mean_of(f"{name}_sum", f"{name}_n").alias(f"{name}_avg"))]
+        found = totals_as_of(features, facts, f"{name}_id", "rated_at", "loaded_at", {f"{name}_n": "_n", f"{name}_sum": "_sum"})
+        # Stored in between, as the second pass reads its moments twice.
+        features = materialize(found, "movie_totals") if name == "movie" else found
+    means = [c for name in ("movie", "user") for c in (F.col(f"{name}_n"), mean_of(F.col(f"{name}_sum") * F.lit(Decimal("0.5")), f"{name}_n").alias(f"{name}_avg"))]
     return features.select("user_id", "movie_id", "rating", "rated_at", *means)
 
 

@@ -4,6 +4,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
+from sparktally.functions.ratings import latest_per_user_movie
 from sparktally.operators.asof import totals_as_of
 from sparktally.plans import histories
 from sparktally.sources.tables import RATINGS
@@ -43,3 +44,17 @@ def test_the_watermark_survives_a_restart(spark, scratch):
     lateness.run_dropped_rows(spark, source, root)
     found = {r["user_id"]: r["lateness_s"] for r in lateness.published_dropped_rows(spark, root).collect()}
     assert found == {3: 26 * 3600, 6: 25 * 3600, 7: 25 * 3600}
+
+
+def test_sittings_are_not_merged_into_few_tasks(spark, sf001):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = histories.rating_sessions(spark, sf001).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks == partitions
+
+
+def test_current_ratings_shuffle_one_value_and_keep_all_three(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (1L, 2L, 4.5D, timestamp'1969-12-31 23:59:59.5', timestamp'2020-01-01 00:00:00.000001'),
+        (1L, 2L, 5.0D, timestamp'1969-12-31 23:59:59.4', timestamp'2021-01-01') AS t(user_id, movie_id, rating, rated_at, loaded_at)""")
+    found = latest_per_user_movie(rows)
+    assert found.exceptAll(rows.where("rating = 4.5")).count() == 0 and found.count() == 1
+    assert "max_by" not in found._jdf.queryExecution().executedPlan().toString()
