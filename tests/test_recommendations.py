@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from datetime import datetime, timezone
 
+from sparktally.operators.similarity import pair_statistics
+from sparktally.operators.tastes import affinities, rank_for_users
 from sparktally.plans import movies, recommend
 from sparktally.sources.tables import RATINGS, read_table
 
@@ -46,3 +48,31 @@ def test_backtest_is_at_least_as_good_as_the_most_rated_movies(spark, odd):
     assert report["baseline_hits"] == plain and report["hits"] >= plain and {r["user_id"] for r in rows} == users
     assert all(r["hit"] == ((r["user_id"], r["movie_id"]) in test) and (r["user_id"], r["movie_id"]) not in train for r in rows)
     assert sorted((r["user_id"], r["rank"]) for r in rows) == [(u, i + 1) for u in sorted(users) for i in range(10)]
+
+
+def test_tastes_equal_a_plain_calculation(spark):
+    ratings, catalogue = made_up(spark, 60)
+    liked = ratings.where("rating > 3").select("user_id", "movie_id", "rating")
+    near = affinities(liked, 5)
+    # Every pair listed, as affinities themselves don't do.
+    sizes, best = Counter(r.movie_id for r in liked.collect()), {}
+    for r in pair_statistics(liked).where("n_common > 1").collect():
+        a, b = sizes[r.movie_a], sizes[r.movie_b]
+        value = (r.n_common * 60.0 - a * b) / (a * (60.0 - a) * b * (60.0 - b)) ** 0.5
+        for x, y in ((r.movie_a, r.movie_b), (r.movie_b, r.movie_a)):
+            best.setdefault(x, []).extend([(-value, y)] if value > 0 else [])
+    expected = {(x, y): -v for x, found in best.items() for v, y in sorted(found)[:5]}
+    links = {(r.movie_id, r.other_id): r.affinity for r in near.collect()}
+    assert links.keys() == expected.keys() and all(abs(links[x] - expected[x]) < 1e-12 for x in links)
+
+    scores = catalogue.selectExpr("movie_id", "(movie_id * 37 % 120) / 120D AS score")
+    seen = ratings.select("user_id", "movie_id")
+    own, known = {}, {(r.user_id, r.movie_id) for r in seen.collect()}
+    for r in liked.collect():
+        own.setdefault(r.user_id, []).append(r.movie_id)
+    found = {(r.weight, r.user_id, r["rank"]): r.movie_id for r in rank_for_users(seen.select("user_id").distinct(), scores, liked, seen, near, [0.0, 1.0, 10.0]).collect()}
+    value = lambda w, u, m: m * 37 % 120 / 120 + w * sum(links.get((x, m), 0.0) for x in own[u]) / len(own[u])
+    for w in (0.0, 1.0, 10.0):
+        for u in own:
+            ranked = sorted((round(-value(w, u, m), 9), m) for m in range(120) if (u, m) not in known)[:10]
+            assert [(round(-value(w, u, found[w, u, i]), 9)) for i in range(1, 11)] == [v for v, _ in ranked]
