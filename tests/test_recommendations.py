@@ -1,12 +1,17 @@
 """Personal recommendations on made-up ratings with clear tastes, and on ratings without any."""
 
 import random
+import time
 from collections import Counter
 from datetime import datetime, timezone
 
+import pandas as pd
+
+from sparktally.operators import tastes
 from sparktally.operators.similarity import pair_statistics
 from sparktally.operators.tastes import affinities, rank_for_users
 from sparktally.plans import movies, recommend
+from sparktally.session import SHUFFLE_CLEANUP_CONF, materialize, shuffles_removed
 from sparktally.sources.tables import RATINGS, read_table
 
 
@@ -76,3 +81,44 @@ def test_tastes_equal_a_plain_calculation(spark):
         for u in own:
             ranked = sorted((round(-value(w, u, m), 9), m) for m in range(120) if (u, m) not in known)[:10]
             assert [(round(-value(w, u, found[w, u, i]), 9)) for i in range(1, 11)] == [v for v, _ in ranked]
+
+
+def test_a_group_of_users_is_ranked_alike_in_any_number_of_steps(monkeypatch):
+    # Made-up users, scores and neighbours; the movies with an id over 60 have no score and can't be chosen.
+    rng, k, weights = random.Random(5), 4, [0.0, 2.0]
+    scores = {m: rng.randrange(12) / 4 for m in range(60)}
+    order = sorted(scores, key=lambda m: (-scores[m], m))
+    near = {m: {o: rng.random() for o in rng.sample(range(60), 5)} for m in rng.sample(range(70), 40)}
+    own = {u: rng.sample(range(70), rng.randrange(25)) for u in range(0, 60, 2)}
+    seen = {u: own[u] + rng.sample(range(70), rng.randrange(30)) for u in own}
+    asked = [u for u in own if u % 3]
+    rows = [(u, None, tastes._ASKED) for u in asked]
+    rows += [(u, m, role) for role, found in ((tastes._SEEN, seen), (tastes._OWNED, own)) for u in found for m in found[u]]
+    pages = [(None, i, order[i * 17 : i * 17 + 17], [scores[m] for m in order[i * 17 : i * 17 + 17]], None) for i in range(4)]
+    lists = [(m, None, [*near[m]], [scores[o] for o in near[m]], [*near[m].values()]) for m in near]
+    known = pd.DataFrame(lists + pages[::-1], columns=["movie_id", "page", "others", "scores", "affinities"])
+    rows = pd.DataFrame(rows, columns=["user_id", "movie_id", "role"]).sample(frac=1, random_state=1)
+
+    value = lambda w, u, m: round(scores[m] + w * sum(near.get(x, {}).get(m, 0.0) for x in own[u]) / max(len(own[u]), 1), 9)
+    expected = {}
+    for w in weights:
+        for u in asked:
+            best = sorted((-value(w, u, m), m) for m in scores if m not in seen[u])[:k]
+            expected |= {(w, u, i + 1): m for i, (_, m) in enumerate(best)}
+    for at_once in (1, 100, 10**6):
+        monkeypatch.setattr(tastes, "_CANDIDATES", at_once)
+        found = pd.concat(tastes._rank_group(rows, known, weights, k))
+        assert {(r.weight, r.user_id, r.rank): r.movie_id for r in found.itertuples(index=False)} == expected and len(found) == len(expected)
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("/shuffle_")
+    before = files()
+    with shuffles_removed(spark):
+        stored = materialize(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count())
+    for _ in range(100):
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before and stored.count() == 7
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "false"
